@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart import schemas
-from loanmart.plans import curated, report
+from loanmart.plans import curated, report, violations
 from loanmart.plans.mart import LoanMart
 
 
@@ -115,3 +115,109 @@ def exposure_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Loan-table exposure against the report's, per month and product."""
     m = _mart(spark, landing_dir)
     return report.exposure_reconciliation(m.tbl_loan(), m.monthly_loan_sales())
+
+
+# -- data quality -----------------------------------------------------------------
+def structured_dq_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The 43 structured-layer checks graded pass, warn or error."""
+    return _mart(spark, landing_dir).structured_dq_report()
+
+
+def curated_dq_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The 48 curated-layer checks graded pass, warn or error."""
+    return _mart(spark, landing_dir).curated_dq_report()
+
+
+def dq_gate_verdict(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per layer: failing errors and warnings, passes, and whether the gate is open."""
+    m = _mart(spark, landing_dir)
+    return m.gate("structured").unionByName(m.gate("curated"))
+
+
+def accepted_values_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.accepted_values_violations(m.sys_a(), m.sys_b())
+
+
+def id_format_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.id_format_violations(m.sys_a(), m.sys_b())
+
+
+def loan_value_rule_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.loan_value_rule_violations(_mart(spark, landing_dir).sys_a())
+
+
+def facility_value_rule_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.facility_value_rule_violations(_mart(spark, landing_dir).sys_b())
+
+
+def utilization_bounds_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.utilization_bounds_violations(_mart(spark, landing_dir).sys_b())
+
+
+def curated_loan_rule_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.curated_loan_rule_violations(_mart(spark, landing_dir).tbl_loan())
+
+
+def report_check_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.report_check_violations(_mart(spark, landing_dir).monthly_loan_sales())
+
+
+def one_term_loan_per_account(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.one_term_loan_per_account(_mart(spark, landing_dir).sys_a())
+
+
+def orphan_account_owners(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.orphan_account_owners(m.tbl_account(), m.tbl_customer())
+
+
+def duplicate_loan_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.duplicate_loan_keys(curated.source_tagged_loans(m.sys_a(), m.sys_b()))
+
+
+def account_loan_composite_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.account_loan_composite_unique(_mart(spark, landing_dir).tbl_account_loan())
+
+
+def customer_required_field_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.customer_required_field_violations(
+        _mart(spark, landing_dir).customer_demographics())
+
+
+def geo_code_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.geo_code_violations(m.tbl_customer(), m.country_ref(), m.country_state_ref(),
+                                          m.params.home_country)
+
+
+def home_customer_missing_state(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.home_customer_missing_state(m.tbl_customer(), m.params.home_country)
+
+
+def layer_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.layer_completeness(m.structured_loans(), m.tbl_loan(), m.tbl_customer(),
+                                         m.tbl_account_loan())
+
+
+def account_derivation_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.account_derivation_check(m.tbl_account(), m.structured_loans())
+
+
+def loan_lineage_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return violations.loan_lineage_check(*_mart(spark, landing_dir).report_inputs())
+
+
+def account_owner_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.account_owner_conflicts(m.structured_loans(), m.tbl_account())
+
+
+def customer_mismatch_on_loans(spark: SparkSession, landing_dir: str) -> DataFrame:
+    m = _mart(spark, landing_dir)
+    return violations.customer_mismatch_on_loans(m.structured_loans(), m.tbl_account())

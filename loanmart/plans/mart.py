@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart import schemas
-from loanmart.operators import insert_new_keys, merge_upsert
-from loanmart.plans import curated, report, structured
+from loanmart.operators import checks, insert_new_keys, merge_upsert
+from loanmart.plans import curated, quality, report, structured
 from loanmart.session import new_run_folder
 from loanmart.sources import TableStore, read_feed, read_lookup
 
@@ -168,3 +168,27 @@ class LoanMart:
     def report_inputs(self, exposure_basis: str = "limit") -> tuple[DataFrame, ...]:
         return (self.tbl_loan(exposure_basis), self.tbl_account_loan(), self.tbl_account(),
                 self.tbl_customer())
+
+    # -- data quality ----------------------------------------------------------
+    def structured_tables(self) -> dict[str, DataFrame]:
+        return {"sys_a_loan_trans": self.sys_a(), "sys_b_loan_trans": self.sys_b(),
+                "customer_demographics": self.customer_demographics()}
+
+    def curated_tables(self) -> dict[str, DataFrame]:
+        return {"tbl_loan": self.tbl_loan(), "tbl_account": self.tbl_account(),
+                "tbl_customer": self.tbl_customer(), "tbl_account_loan": self.tbl_account_loan(),
+                "monthly_loan_sales": self.monthly_loan_sales()}
+
+    def structured_dq_report(self) -> DataFrame:
+        """The 43 structured checks, graded and stored as the check report table."""
+        return self._build("dq_report_structured", lambda _prev: {
+            "dq_report_structured": quality.structured_report(self.structured_tables())})
+
+    def curated_dq_report(self) -> DataFrame:
+        """The 48 curated checks, graded and stored as the check report table."""
+        return self._build("dq_report_curated", lambda _prev: {
+            "dq_report_curated": quality.curated_report(self.curated_tables())})
+
+    def gate(self, layer: str) -> DataFrame:
+        report_df = self.structured_dq_report() if layer == "structured" else self.curated_dq_report()
+        return checks.gate(report_df, layer)
