@@ -7,11 +7,16 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanmart import schemas
-from loanmart.plans import curated, report, violations
+from loanmart.operators import latest_per_key
+from loanmart.plans import curated, daily, history, landing, report, violations
 from loanmart.plans.mart import LoanMart
+from loanmart.session import new_run_folder
 
 
 def _mart(spark: SparkSession, landing_dir: str) -> LoanMart:
@@ -221,3 +226,136 @@ def account_owner_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
 def customer_mismatch_on_loans(spark: SparkSession, landing_dir: str) -> DataFrame:
     m = _mart(spark, landing_dir)
     return violations.customer_mismatch_on_loans(m.structured_loans(), m.tbl_account())
+
+
+# -- landing audits ---------------------------------------------------------------
+#: Calendar span the feeds are expected to cover, one file per feed per day.
+DELIVERY_SPAN = (dt.date(2024, 1, 1), dt.date(2025, 12, 31))
+
+
+def landing_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per delivered file: rows, distinct and repeated records, malformed records."""
+    m = _mart(spark, landing_dir)
+    return m.store.commit({"landing_audit": landing.landing_audit(m.feeds())},
+                          mark_column=None)["landing_audit"]
+
+
+def late_file_detection(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Files that landed after a file of a later delivery date of the same feed."""
+    return landing.late_files(landing.files_of(_mart(spark, landing_dir).feeds()))
+
+
+def missing_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per feed, the days of the delivery span without any delivered file."""
+    return landing.missing_deliveries(spark, _mart(spark, landing_dir).feeds(), *DELIVERY_SPAN)
+
+
+def feed_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rejected delivered records with their reasons, stored as the quarantine table."""
+    m = _mart(spark, landing_dir)
+    return m.store.commit({"feed_quarantine": landing.quarantine(m.feeds())},
+                          mark_column=None)["feed_quarantine"]
+
+
+def schema_conformance_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per feed column, records whose value does not fit the declared type or length."""
+    return landing.schema_conformance(_mart(spark, landing_dir).feeds())
+
+
+def null_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Null counts and shares per column of the structured tables."""
+    return landing.null_profile(_mart(spark, landing_dir).structured_tables())
+
+
+def batch_load_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per loan feed and delivery date: records, rejects, new and replaced keys."""
+    m = _mart(spark, landing_dir)
+    stats = landing.batch_load_stats({schemas.SOURCE_SYSTEMS["term"]: m.term_rows(),
+                                      schemas.SOURCE_SYSTEMS["facility"]: m.facility_rows()})
+    return m.store.commit({"batch_load_stats": stats}, mark_column=None)["batch_load_stats"]
+
+
+def high_water_marks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The stored high-water mark and row count of each incrementally loaded table."""
+    m = _mart(spark, landing_dir)
+    m.sys_a()
+    m.sys_b()
+    log = m.store.log().where(F.col("table_name").isin("sys_a_loan_trans", "sys_b_loan_trans"))
+    return (latest_per_key(log, ["table_name"], ["version"], ["high_water", "row_count"])
+            .select("table_name", "high_water", "row_count"))
+
+
+# -- history ----------------------------------------------------------------------
+AS_OF = dt.date(2025, 6, 30)
+LATER = dt.date(2025, 12, 31)
+BACKFILL_FROM = dt.date(2025, 3, 1)
+
+
+def customer_history_scd2(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Type 2 history of each customer, stored as the history table."""
+    m = _mart(spark, landing_dir)
+    return m.store.commit({"customer_history": history.customer_history(m.customer_records())},
+                          mark_column=None)["customer_history"]
+
+
+def loan_history_scd2(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Type 2 history of each loan and facility, stored beside the current-state tables."""
+    m = _mart(spark, landing_dir)
+    return m.store.commit({"loan_history": history.loan_history(m.loan_versions())},
+                          mark_column=None)["loan_history"]
+
+
+def customer_as_of(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each customer's newest record delivered on or before 2025-06-30."""
+    return history.customer_as_of(_mart(spark, landing_dir).customer_records(), AS_OF)
+
+
+def customer_delta_classification(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers new, removed, changed or unchanged between 2025-06-30 and 2025-12-31."""
+    records = _mart(spark, landing_dir).customer_records()
+    return history.classify_changes(history.customer_as_of(records, AS_OF),
+                                    history.customer_as_of(records, LATER),
+                                    ["customer_id"], history.CUSTOMER_TRACKED)
+
+
+def loan_state_as_of(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Both structured loan tables as they stood after loading 2025-06-30."""
+    m = _mart(spark, landing_dir)
+    return history.loan_state_as_of(m.term_rows(), m.facility_rows(), AS_OF)
+
+
+def account_owner_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The owner the account master held after each daily run, as dated versions."""
+    return history.account_owner_history(_mart(spark, landing_dir).loan_versions())
+
+
+# -- runs over time -----------------------------------------------------------------
+#: Where the interrupted run stops: committed through the first date, and a
+#: second attempt that wrote its batch through the second date but never committed.
+STOP_AFTER = dt.date(2024, 12, 31)
+CRASH_THROUGH = dt.date(2025, 1, 15)
+
+
+def interrupted_load_resume(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Structured loads stopped mid-way, then restarted: the same tables as one full run."""
+    root = new_run_folder(spark, "resume")
+    daily.structured_loan_state(LoanMart(spark, landing_dir, root, through=STOP_AFTER))
+    daily.write_uncommitted_batch(LoanMart(spark, landing_dir, root, through=CRASH_THROUGH))
+    return daily.resume_loads(spark, landing_dir, root)
+
+
+def backfill_from_date(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Structured loan tables rebuilt from 2025-03-01 onward over a completed load."""
+    root = new_run_folder(spark, "backfill")
+    daily.structured_loan_state(LoanMart(spark, landing_dir, root))
+    return daily.backfill_loans(spark, landing_dir, root, BACKFILL_FROM)
+
+
+def layer_export_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Export the ten layer relations as CSV; the rows written per relation."""
+    return daily.export_manifest(_mart(spark, landing_dir))
+
+
+def daily_run_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The whole run with its gates; returns the log of steps taken or skipped."""
+    return daily.daily_run(_mart(spark, landing_dir))

@@ -39,9 +39,11 @@ class LoanMart:
     """Structured, curated and report layers over one landing folder."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, root: str | None = None,
-                 params: RunParams | None = None):
+                 params: RunParams | None = None, through: dt.date | None = None):
+        """``through`` limits the feeds to files delivered up to that date (a run on that day)."""
         self.spark = spark
         self.landing_dir = landing_dir
+        self.through = through
         self.root = root or new_run_folder(spark, "mart")
         self.store = TableStore(spark, self.root)
         self.params = params or RunParams()
@@ -49,7 +51,13 @@ class LoanMart:
 
     # -- feeds ---------------------------------------------------------------
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.landing_dir, name)
+        df = read_feed(self.spark, self.landing_dir, name)
+        if self.through is not None:
+            df = df.where(F.col("delivery_date") <= F.lit(self.through))
+        return df
+
+    def feeds(self) -> dict[str, DataFrame]:
+        return {name: self.feed(name) for name in schemas.FEEDS}
 
     def lookup(self, name: str) -> DataFrame:
         return read_lookup(self.spark, self.landing_dir, name)
