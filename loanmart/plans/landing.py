@@ -78,21 +78,29 @@ def files_of(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return out.select("feed", "source_file", "delivery_date", "landed_at", "row_count")
 
 
-def late_files(files: DataFrame) -> DataFrame:
+def first_landings(files: DataFrame) -> DataFrame:
+    """Per (feed, delivery_date): when its first file landed. Bounded by the calendar."""
+    return files.groupBy("feed", "delivery_date").agg(F.min("landed_at").alias("first_landed"))
+
+
+def late_files(files: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """Files that landed after a file of a later delivery date of the same feed.
 
     ``overtaken_by`` is the newest delivery date among same-feed files that
     landed strictly earlier. It depends only on the earliest landing of each
-    (feed, delivery date), a table bounded by the calendar. That table is
-    summarised per landing day as a running maximum over a per-feed calendar
-    (bounded windows), and each file joins it twice by (feed, landing day):
-    once for every earlier day, once for earlier landings on its own day.
+    (feed, delivery date) — ``first``, computed from ``files`` unless given
+    (a stream passes what has landed so far), a table bounded by the
+    calendar. That table is summarised per landing day as a running maximum
+    over a per-feed calendar (bounded windows), and each file joins it twice
+    by (feed, landing day): once for every earlier day, once for earlier
+    landings on its own day.
     """
-    first = files.groupBy("feed", "delivery_date").agg(F.min("landed_at").alias("first_landed"))
-    first = first.withColumn("land_day", F.to_date("first_landed"))
+    first = (first if first is not None else first_landings(files)) \
+        .withColumn("land_day", F.to_date("first_landed"))
     files = files.withColumn("land_day", F.to_date("landed_at"))
 
-    span = files.groupBy("feed").agg(F.min("land_day").alias("lo"), F.max("land_day").alias("hi"))
+    days = first.select("feed", "land_day").unionByName(files.select("feed", "land_day"))
+    span = days.groupBy("feed").agg(F.min("land_day").alias("lo"), F.max("land_day").alias("hi"))
     calendar = span.select("feed", F.explode(F.sequence("lo", "hi")).alias("land_day"))
     day_max = first.groupBy("feed", "land_day").agg(F.max("delivery_date").alias("day_max"))
     by_day = Window.partitionBy("feed").orderBy("land_day").rowsBetween(Window.unboundedPreceding, -1)
