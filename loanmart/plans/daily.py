@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from loanmart import schemas
 from loanmart.operators import checks
-from loanmart.plans import curated, structured
+from loanmart.plans import curated, report, structured
 from loanmart.plans.mart import LoanMart
 from loanmart.sources.export import export_layers
 from loanmart.sources.store import TableStore
@@ -137,3 +137,20 @@ def daily_run(mart: LoanMart, enforce_gates: bool = True) -> DataFrame:
     record("publish:monthly_loan_sales", "done", mart.monthly_loan_sales())
     record("export", "done", export_manifest(mart))
     return mart.spark.createDataFrame(log, RUN_LOG)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): rows of each exported relation.
+
+def _manifest_sql() -> str:
+    rels = [("structured", "sys_a_loan_trans"), ("structured", "sys_b_loan_trans"),
+            ("structured", "customer_demographics"), ("structured", "country_ref"),
+            ("structured", "country_state_ref"), ("curated", "tbl_loan"), ("curated", "tbl_account_loan"),
+            ("curated", "tbl_account"), ("curated", "tbl_customer"), ("view", "monthly_loan_sales")]
+    body = "\nUNION ALL ".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count FROM {name}"
+        for layer, name in rels)
+    return f"WITH {report.REPORT_CTES}\n{body}"
+
+
+LAYER_EXPORT_MANIFEST_SQL = _manifest_sql()
