@@ -31,28 +31,48 @@ MONEY = T.DecimalType(15, 2)
 RATE = T.DecimalType(5, 4)
 
 
-def _typed(c: Column | str, pattern: str, data_type: T.DataType | str) -> Column:
-    value = blank_to_null(c)
+#: Accepted form and type per declared field kind.
+KINDS = {
+    "date": (DATE_PATTERN, T.DateType()),
+    "money": (MONEY_PATTERN, MONEY),
+    "rate": (RATE_PATTERN, RATE),
+    "whole": (WHOLE_PATTERN, T.IntegerType()),
+}
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def parse_clean(c: Column | str, kind: str) -> Column:
+    """Parse text that is already trimmed and blank-nulled (see ``clean_text``)."""
+    pattern, data_type = KINDS[kind]
+    value = _col(c)
     return F.when(value.rlike(pattern), value.try_cast(data_type))
 
 
+def unparsable_clean(c: Column | str, kind: str) -> Column:
+    """True when cleaned text is present but does not parse as ``kind``."""
+    return _col(c).isNotNull() & parse_clean(c, kind).isNull()
+
+
 def parse_date(c: Column | str) -> Column:
-    return _typed(c, DATE_PATTERN, T.DateType())
+    return parse_clean(blank_to_null(c), "date")
 
 
 def parse_money(c: Column | str) -> Column:
-    return _typed(c, MONEY_PATTERN, MONEY)
+    return parse_clean(blank_to_null(c), "money")
 
 
 def parse_rate(c: Column | str) -> Column:
-    return _typed(c, RATE_PATTERN, RATE)
+    return parse_clean(blank_to_null(c), "rate")
 
 
 def parse_whole(c: Column | str) -> Column:
-    return _typed(c, WHOLE_PATTERN, T.IntegerType())
+    return parse_clean(blank_to_null(c), "whole")
 
 
-#: Parser per declared field kind.
+#: Parser per declared field kind, for raw text.
 PARSERS = {
     "date": parse_date,
     "money": parse_money,
@@ -62,5 +82,5 @@ PARSERS = {
 
 
 def is_unparsable(c: Column | str, kind: str) -> Column:
-    """True when the value is not blank but does not parse as ``kind``."""
-    return blank_to_null(c).isNotNull() & PARSERS[kind](c).isNull()
+    """True when raw text is not blank but does not parse as ``kind``."""
+    return unparsable_clean(blank_to_null(c), kind)

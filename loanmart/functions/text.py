@@ -29,6 +29,17 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(t != F.lit(""), t)
 
 
+def clean_text(df, columns):
+    """``df`` with each of ``columns`` trimmed and blank-nulled, computed once.
+
+    Later expressions read the cleaned column instead of trimming again;
+    because a trim is not a trivial expression, Catalyst keeps this projection
+    rather than inlining it into every use.
+    """
+    columns = set(columns)
+    return df.select(*[blank_to_null(c).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+
 def utc_wall_time(c: Column | str) -> Column:
     """A timestamp as a ``timestamp_ntz`` holding its UTC wall-clock time.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanmart import schemas
-from loanmart.functions import blank_to_null, is_unparsable, trimmed
+from loanmart.functions import clean_text, unparsable_clean
 from loanmart.plans import structured
 from loanmart.plans import sql_text as q
 
@@ -23,12 +23,17 @@ AUDIT_COLUMNS = ["feed", "source_file", "delivery_date", "landed_at", "row_count
 
 
 def _malformed(spec: schemas.FeedSpec):
+    """Whether a cleaned record has a typed value that does not parse."""
     flag = F.lit(False)
     for column, kind in spec.typed.items():
-        flag = flag | is_unparsable(column, kind)
+        flag = flag | unparsable_clean(column, kind)
     return flag
 
 
+def _cleaned(feed_name: str, feed: DataFrame) -> DataFrame:
+    return clean_text(feed, schemas.FEEDS[feed_name].value_columns)
+
+
 def file_audit(feed_name: str, feed: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct records, repeated rows and malformed records.
 
@@ -36,7 +41,7 @@ def file_audit(feed_name: str, feed: DataFrame) -> DataFrame:
     being gathered in one task before its counts are combined.
     """
     spec = schemas.FEEDS[feed_name]
-    per_record = feed.groupBy("source_file", "line_no").agg(
+    per_record = _cleaned(feed_name, feed).groupBy("source_file", "line_no").agg(
         F.count(F.lit(1)).alias("n"),
         F.max(_malformed(spec)).alias("bad"),
         F.max("delivery_date").alias("delivery_date"),
@@ -141,12 +146,15 @@ def missing_deliveries(spark: SparkSession, feeds: Mapping[str, DataFrame],
 def record_reasons(feed_name: str, feed: DataFrame) -> DataFrame:
     """Per delivered record: its feed, trimmed key and sorted reasons for rejection."""
     spec = schemas.FEEDS[feed_name]
-    entries = [F.when(blank_to_null(spec.key_column).isNull(), F.lit("blank_key"))]
-    entries += [F.when(is_unparsable(c, kind), F.lit(f"unparsable:{c}"))
+    entries = [F.when(F.col(f"__clean_{spec.key_column}").isNull(), F.lit("blank_key"))]
+    entries += [F.when(unparsable_clean(f"__clean_{c}", kind), F.lit(f"unparsable:{c}"))
                 for c, kind in spec.typed.items()]
-    return feed.select(
+    checked = [spec.key_column, *spec.typed]
+    cleaned = clean_text(feed.select(*feed.columns, *[F.col(c).alias(f"__clean_{c}") for c in checked]),
+                         [f"__clean_{c}" for c in checked])
+    return cleaned.select(
         F.lit(feed_name).alias("feed"), "source_file", "line_no",
-        blank_to_null(spec.key_column).alias("record_key"),
+        F.col(f"__clean_{spec.key_column}").alias("record_key"),
         F.array_sort(F.array_compact(F.array(*entries))).alias("reasons"),
         *[c for c in feed.columns if c not in ("source_file", "line_no")],
     )
@@ -175,14 +183,14 @@ def schema_conformance(feeds: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for name, df in feeds.items():
         spec = schemas.FEEDS[name]
-        records = df.dropDuplicates(["source_file", "line_no"])
+        records = _cleaned(name, df.dropDuplicates(["source_file", "line_no"]))
         aggs = []
         for c in spec.value_columns:
             bad = F.lit(False)
             if c in spec.typed:
-                bad = bad | is_unparsable(c, spec.typed[c])
+                bad = bad | unparsable_clean(c, spec.typed[c])
             if c in spec.lengths:
-                bad = bad | (blank_to_null(c).isNotNull() & (F.length(trimmed(c)) > spec.lengths[c]))
+                bad = bad | (F.length(c) > spec.lengths[c])
             aggs.append(F.count_if(bad).alias(c))
         counts = records.agg(*aggs)
         parts.append(counts.select(F.inline(F.array(*[

@@ -20,15 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart import schemas
-from loanmart.functions import (
-    blank_to_null,
-    parse_date,
-    parse_money,
-    parse_rate,
-    parse_whole,
-    trimmed,
-    utc_wall_time,
-)
+from loanmart.functions import clean_text, parse_clean, trimmed, utc_wall_time
 from loanmart.operators import high_water_filter, latest_per_key, replace_by_key
 from loanmart.plans import sql_text as q
 
@@ -45,47 +37,52 @@ def _landing(df: DataFrame) -> list:
     ]
 
 
+def _clean(feed: DataFrame, feed_name: str) -> DataFrame:
+    return clean_text(feed, schemas.FEEDS[feed_name].value_columns)
+
+
 def conform_term_loans(feed: DataFrame) -> DataFrame:
     """Term-loan feed rows with canonical names and parsed values (no dedup)."""
-    return feed.select(
-        blank_to_null("loan_id").alias("loan_id"),
-        blank_to_null("account_id").alias("account_id"),
-        blank_to_null("customer_id").alias("customer_id"),
-        parse_date("origination_date").alias("origination_date"),
-        blank_to_null("loan_product").alias("loan_product"),
-        parse_money("loan_amount").alias("loan_amount"),
+    c = _clean(feed, "term_loan_feed")
+    return c.select(
+        "loan_id", "account_id", "customer_id",
+        parse_clean("origination_date", "date").alias("origination_date"),
+        "loan_product",
+        parse_clean("loan_amount", "money").alias("loan_amount"),
         F.lit(None).cast(schemas.MONEY).alias("utilized_amount"),
-        parse_rate("interest_rate").alias("interest_rate"),
-        parse_whole("term_months").alias("term_months"),
-        *_landing(feed),
+        parse_clean("interest_rate", "rate").alias("interest_rate"),
+        parse_clean("term_months", "whole").alias("term_months"),
+        *_landing(c),
     )
 
 
 def conform_facilities(feed: DataFrame) -> DataFrame:
     """Facility feed rows renamed to the loan schema; rate and term are null."""
-    return feed.select(
-        blank_to_null("facility_id").alias("loan_id"),
-        blank_to_null("acct_id").alias("account_id"),
-        blank_to_null("customer_id").alias("customer_id"),
-        parse_date("open_date").alias("origination_date"),
-        blank_to_null("product_type").alias("loan_product"),
-        parse_money("credit_limit").alias("loan_amount"),
-        parse_money("utilized_amount").alias("utilized_amount"),
+    c = _clean(feed, "facility_feed")
+    return c.select(
+        F.col("facility_id").alias("loan_id"),
+        F.col("acct_id").alias("account_id"),
+        "customer_id",
+        parse_clean("open_date", "date").alias("origination_date"),
+        F.col("product_type").alias("loan_product"),
+        parse_clean("credit_limit", "money").alias("loan_amount"),
+        parse_clean("utilized_amount", "money").alias("utilized_amount"),
         F.lit(None).cast(schemas.RATE).alias("interest_rate"),
         F.lit(None).cast("int").alias("term_months"),
-        *_landing(feed),
+        *_landing(c),
     )
 
 
 def conform_customers(feed: DataFrame) -> DataFrame:
     """Customer feed rows renamed to the demographics schema (no dedup)."""
-    return feed.select(
-        blank_to_null("cust_code").alias("customer_id"),
-        blank_to_null("company_name").alias("customer_name"),
-        blank_to_null("sector").alias("customer_industry"),
-        blank_to_null("nation").alias("customer_country_cd"),
-        blank_to_null("st").alias("customer_state_cd"),
-        *_landing(feed),
+    c = _clean(feed, "customer_feed")
+    return c.select(
+        F.col("cust_code").alias("customer_id"),
+        F.col("company_name").alias("customer_name"),
+        F.col("sector").alias("customer_industry"),
+        F.col("nation").alias("customer_country_cd"),
+        F.col("st").alias("customer_state_cd"),
+        *_landing(c),
     )
 
 

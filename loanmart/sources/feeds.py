@@ -17,10 +17,25 @@ def table_path(landing_dir: str, name: str) -> str:
     return f"{landing_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer scan splits than the session has cores.
+
+    A small file with one row group is one scan task, which would leave every
+    other core idle while it is parsed. An input with that few splits is by
+    construction small (under ``cores x spark.sql.files.maxPartitionBytes``),
+    so a round-robin exchange is cheap; a large input is split by the scan
+    itself and passes through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
     """A delivered feed table, read with its declared schema (no inference)."""
     spec = schemas.FEEDS[feed]
-    return spark.read.schema(spec.schema).parquet(table_path(landing_dir, feed))
+    return spread_small_input(spark.read.schema(spec.schema).parquet(table_path(landing_dir, feed)))
 
 
 def read_lookup(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:

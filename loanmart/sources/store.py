@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +31,18 @@ COMMIT_LOG = T.StructType([
 
 
 class TableStore:
-    """Tables under one root folder, each a chain of committed versions."""
+    """Tables under one root folder, each a chain of committed versions.
+
+    One store instance is the single writer of its root for as long as it is
+    used; it reads the commit log once and keeps its own commits in memory.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_dir = f"{self.root}/_commits"
+        self._entries: list | None = None
+        self._written: dict[str, tuple] = {}
 
     # -- reading -----------------------------------------------------------
     def log(self) -> DataFrame:
@@ -46,10 +52,17 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_LOG)
 
+    def _log_entries(self) -> list:
+        if self._entries is None:
+            self._entries = [tuple(r) for r in self.log().collect()]
+        return self._entries
+
     def _latest(self, name: str):
-        rows = (self.log().where(F.col("table_name") == name)
-                .orderBy(F.col("version").desc()).limit(1).collect())
-        return rows[0] if rows else None
+        mine = [e for e in self._log_entries() if e[0] == name]
+        if not mine:
+            return None
+        latest = max(mine, key=lambda e: e[1])
+        return dict(zip(COMMIT_LOG.names, latest))
 
     def exists(self, name: str) -> bool:
         return self._latest(name) is not None
@@ -67,35 +80,39 @@ class TableStore:
         return None if latest is None else latest["high_water"]
 
     # -- writing -----------------------------------------------------------
-    def write_data(self, name: str, df: DataFrame, mode: str = "errorifexists") -> str:
+    def write_data(self, name: str, df: DataFrame, mark_column: str | None = "batch_date") -> str:
         """Write ``df`` to a fresh folder for ``name`` and return the folder.
 
-        Nothing is visible to readers until :meth:`publish` names the folder.
+        The row count and the newest ``mark_column`` value are observed while
+        writing. Nothing is visible to readers until :meth:`publish` names the
+        folder.
         """
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.write.mode(mode).parquet(path)
+        seen = Observation()
+        stats = [F.count(F.lit(1)).alias("rows")]
+        if mark_column and mark_column in df.columns:
+            stats.append(F.max(mark_column).alias("mark"))
+        df.observe(seen, *stats).write.mode("errorifexists").parquet(path)
+        self._written[path] = (seen.get.get("mark"), seen.get["rows"])
         return path
 
-    def publish(self, paths: Mapping[str, str], mark_column: str | None = "batch_date") -> None:
+    def publish(self, paths: Mapping[str, str]) -> None:
         """Atomically make the written folders the current versions."""
-        rows = self.log().agg(F.max("version")).collect()
-        next_version = (rows[0][0] or 0) + 1
+        next_version = max((e[1] for e in self._log_entries()), default=0) + 1
         now = dt.datetime.now(dt.timezone.utc)
         entries = []
         for name, path in paths.items():
-            stored = self.spark.read.parquet(path)
-            if mark_column and mark_column in stored.columns:
-                stats = stored.agg(F.max(mark_column), F.count(F.lit(1))).collect()[0]
-                mark, count = stats[0], stats[1]
-            else:
-                mark, count = None, stored.count()
+            if path not in self._written:
+                raise ValueError(f"{path} was not written by this store")
+            mark, count = self._written[path]
             entries.append((name, next_version, path, mark, count, now))
         (self.spark.createDataFrame(entries, COMMIT_LOG)
          .coalesce(1).write.mode("append").parquet(self.log_dir))
+        self._log_entries().extend(entries)
 
     def commit(self, tables: Mapping[str, DataFrame],
                mark_column: str | None = "batch_date") -> dict[str, DataFrame]:
         """Write and publish several tables as one atomic change; return them re-read."""
-        paths = {name: self.write_data(name, df) for name, df in tables.items()}
-        self.publish(paths, mark_column)
+        paths = {name: self.write_data(name, df, mark_column) for name, df in tables.items()}
+        self.publish(paths)
         return {name: self.spark.read.parquet(path) for name, path in paths.items()}
