@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from loanmart import schemas
 from loanmart.plans import curated
 
-#: Relative accuracy asked of the approximate distinct counts (HyperLogLog++).
-APPROX_RSD = 0.01
+#: Size of the approximate distinct-count sketches (DataSketches HLL, 2**14 slots):
+#: about 0.8% standard error on large groups. Small groups stay in the sketch's
+#: exact coupon list, so they are counted exactly (bar 26-bit hash collisions).
+SKETCH_LG_K = 14
 
 
 def account_dimension(accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -66,13 +68,14 @@ def monthly_loan_sales(loans: DataFrame, bridge: DataFrame, accounts: DataFrame,
     """Loans, exposure and borrowers by origination month, state, industry and product.
 
     ``report_ts`` is the run's timestamp, stamped as ``ingestion_ts`` (never
-    the wall clock). ``approximate`` swaps the two distinct counts for
-    HyperLogLog++ sketches, which need no per-group distinct shuffle.
+    the wall clock). ``approximate`` swaps the two distinct counts for HLL
+    sketches: one mergeable sketch per group, built map-side, instead of the
+    row expansion and per-value shuffle that exact distinct counts need.
     """
     j = joined_loans(loans, bridge, accounts, customers)
     if approximate:
-        loan_count = F.approx_count_distinct("loan_id", APPROX_RSD)
-        customer_count = F.approx_count_distinct("customer_id", APPROX_RSD)
+        loan_count = F.hll_sketch_estimate(F.hll_sketch_agg("loan_id", SKETCH_LG_K))
+        customer_count = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_LG_K))
     else:
         loan_count = F.count_distinct("loan_id")
         customer_count = F.count_distinct("customer_id")

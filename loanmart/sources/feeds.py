@@ -26,10 +26,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     so a round-robin exchange is cheap; a large input is split by the scan
     itself and passes through untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
