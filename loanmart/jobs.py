@@ -359,3 +359,19 @@ def layer_export_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
 def daily_run_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The whole run with its gates; returns the log of steps taken or skipped."""
     return daily.daily_run(_mart(spark, landing_dir))
+
+
+# -- further reports ----------------------------------------------------------------
+def facility_utilization_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per month end and product: open facilities, limits, drawn amounts and usage."""
+    m = _mart(spark, landing_dir)
+    facilities = history.loan_history(m.loan_versions()).where(
+        F.col("source_system") == schemas.SOURCE_SYSTEMS["facility"])
+    horizon = m.feed("facility_feed").agg(F.max("delivery_date")).scalar()
+    return history.facility_utilization_trend(facilities, horizon)
+
+
+def customer_exposure_top(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The 20 borrowers with the largest exposure and their portfolio share."""
+    rollup = report.customer_exposure_rollup(*_mart(spark, landing_dir).report_inputs())
+    return report.top_customers_by_exposure(rollup, 20)

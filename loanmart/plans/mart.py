@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart import schemas
-from loanmart.operators import checks, insert_new_keys, merge_upsert
+from loanmart.operators import checks, high_water_filter, insert_new_keys, merge_upsert
 from loanmart.plans import curated, quality, report, structured
 from loanmart.session import new_run_folder
 from loanmart.sources import TableStore, read_feed, read_lookup
@@ -92,8 +92,7 @@ class LoanMart:
             conformed = rows()
             nxt = structured.load_loan_batches(conformed, previous, columns)
             rejects = structured.blank_key_rows(
-                conformed.where(F.col("delivery_date") > F.lit(self.store.high_water(name)))
-                if previous is not None else conformed)
+                high_water_filter(conformed, previous, "delivery_date"))
             return {name: nxt, f"{name}_quarantine": rejects}
         return self._build(name, make)
 

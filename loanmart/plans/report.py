@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart import schemas
@@ -182,3 +182,26 @@ r AS (SELECT origination_month AS m, loan_product AS p, CAST(sum(total_exposure)
 SELECT coalesce(l.m, r.m) AS origination_month, coalesce(l.p, r.p) AS loan_product,
        l.t AS loan_total, r.t AS report_total, (l.t IS NOT DISTINCT FROM r.t) AS matches
 FROM l FULL OUTER JOIN r ON l.m IS NOT DISTINCT FROM r.m AND l.p IS NOT DISTINCT FROM r.p"""
+
+
+def top_customers_by_exposure(rollup: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` borrowers with the largest exposure (ties by id), ranked.
+
+    The limit is the report itself: Spark keeps a per-partition top ``k`` and
+    merges them, so no task sorts the whole rollup.
+    """
+    top = (rollup.where(F.col("customer_id").isNotNull())
+           .orderBy(F.col("total_exposure").desc_nulls_last(), F.col("customer_id").asc())
+           .limit(k))
+    ranked = top.withColumn("rank", F.row_number().over(
+        Window.orderBy(F.col("total_exposure").desc_nulls_last(), F.col("customer_id").asc())))
+    return ranked.select("rank", "customer_id", "loan_count", "account_count", "total_exposure",
+                         "portfolio_share")
+
+
+CUSTOMER_EXPOSURE_TOP_SQL = f"""
+SELECT row_number() OVER (ORDER BY total_exposure DESC NULLS LAST, customer_id) AS rank,
+       customer_id, loan_count, account_count, total_exposure, portfolio_share
+FROM ({CUSTOMER_EXPOSURE_ROLLUP_SQL}) r
+WHERE customer_id IS NOT NULL
+ORDER BY total_exposure DESC NULLS LAST, customer_id LIMIT 20"""
