@@ -40,10 +40,12 @@ def customer_structured_load(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def country_ref_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The country lookup, trimmed, as the structured country reference table."""
     return _mart(spark, landing_dir).country_ref()
 
 
 def state_ref_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The state lookup, trimmed, as the structured country-state reference table."""
     return _mart(spark, landing_dir).country_state_ref()
 
 
@@ -140,90 +142,109 @@ def dq_gate_verdict(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def accepted_values_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Distinct unexpected product and term values, with the rows carrying each."""
     m = _mart(spark, landing_dir)
     return violations.accepted_values_violations(m.sys_a(), m.sys_b())
 
 
 def id_format_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Structured loan rows whose loan, account or customer id breaks its format."""
     m = _mart(spark, landing_dir)
     return violations.id_format_violations(m.sys_a(), m.sys_b())
 
 
 def loan_value_rule_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Term loans breaking the date, amount, rate or term rules."""
     return violations.loan_value_rule_violations(_mart(spark, landing_dir).sys_a())
 
 
 def facility_value_rule_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Facilities breaking the date or limit rules, or carrying a rate or term."""
     return violations.facility_value_rule_violations(_mart(spark, landing_dir).sys_b())
 
 
 def utilization_bounds_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Facilities whose drawn amount is missing, negative or above the limit."""
     return violations.utilization_bounds_violations(_mart(spark, landing_dir).sys_b())
 
 
 def curated_loan_rule_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Curated loans breaking the exposure rule or the per-product rate and term rules."""
     return violations.curated_loan_rule_violations(_mart(spark, landing_dir).tbl_loan())
 
 
 def report_check_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Report groups failing the report's checks, with the sorted names of the checks."""
     return violations.report_check_violations(_mart(spark, landing_dir).monthly_loan_sales())
 
 
 def one_term_loan_per_account(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Accounts holding more than one term loan."""
     return violations.one_term_loan_per_account(_mart(spark, landing_dir).sys_a())
 
 
 def orphan_account_owners(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Accounts whose owner is missing from the customer master."""
     m = _mart(spark, landing_dir)
     return violations.orphan_account_owners(m.tbl_account(), m.tbl_customer())
 
 
 def duplicate_loan_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loan ids occurring more than once in the curated loan table, with their feeds."""
     m = _mart(spark, landing_dir)
     return violations.duplicate_loan_keys(curated.source_tagged_loans(m.sys_a(), m.sys_b()))
 
 
 def account_loan_composite_unique(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Account-loan pairs repeated in the bridge, which inflate reported exposure."""
     return violations.account_loan_composite_unique(_mart(spark, landing_dir).tbl_account_loan())
 
 
 def customer_required_field_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer records missing required (error) or expected (warn) fields."""
     return violations.customer_required_field_violations(
         _mart(spark, landing_dir).customer_demographics())
 
 
 def geo_code_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers with an unknown country code or an unknown home-country state code."""
     m = _mart(spark, landing_dir)
     return violations.geo_code_violations(m.tbl_customer(), m.country_ref(), m.country_state_ref(),
                                           m.params.home_country)
 
 
 def home_customer_missing_state(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Home-country customers without a state code."""
     m = _mart(spark, landing_dir)
     return violations.home_customer_missing_state(m.tbl_customer(), m.params.home_country)
 
 
 def layer_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Structured loans, borrowers and account-loan pairs missing from the curated tables."""
     m = _mart(spark, landing_dir)
     return violations.layer_completeness(m.structured_loans(), m.tbl_loan(), m.tbl_customer(),
                                          m.tbl_account_loan())
 
 
 def account_derivation_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Master accounts no current loan names, and loan accounts missing from the master."""
     m = _mart(spark, landing_dir)
     return violations.account_derivation_check(m.tbl_account(), m.structured_loans())
 
 
 def loan_lineage_check(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Curated loans that reach no account, or no customer, through the bridge."""
     return violations.loan_lineage_check(*_mart(spark, landing_dir).report_inputs())
 
 
 def account_owner_conflicts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Accounts whose current loans name several customers, with the owner chosen."""
     m = _mart(spark, landing_dir)
     return violations.account_owner_conflicts(m.structured_loans(), m.tbl_account())
 
 
 def customer_mismatch_on_loans(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loans whose own customer differs from their account's owner."""
     m = _mart(spark, landing_dir)
     return violations.customer_mismatch_on_loans(m.structured_loans(), m.tbl_account())
 

@@ -50,23 +50,30 @@ def structured_union(term: DataFrame, facility: DataFrame) -> DataFrame:
             .select("source_system", *schemas.LOAN_COLUMNS))
 
 
-def loan_versions(term_rows: DataFrame, facility_rows: DataFrame) -> DataFrame:
-    """Per (source_system, loan_id, delivery_date): the loan's current row from that date.
+def loan_day_rows(term_rows: DataFrame, facility_rows: DataFrame) -> DataFrame:
+    """Per (source_system, loan_id, delivery_date): the day's winning record.
 
-    Inputs are conformed feed rows. ``next_delivery`` is the loan's next
-    delivery date (null while the version is current). The window runs over
-    one row per loan and day, so a partition is bounded by the calendar.
+    Inputs are conformed feed rows; blank keys are left out. The landing
+    columns are kept, so every later newest-wins decision can be made on this
+    table instead of on the raw feeds: it is parsed once per run.
     """
-    tagged =(tag_source(term_rows, schemas.SOURCE_SYSTEMS["term"])
+    tagged = (tag_source(term_rows, schemas.SOURCE_SYSTEMS["term"])
               .unionByName(tag_source(facility_rows, schemas.SOURCE_SYSTEMS["facility"]))
               .where(F.col("loan_id").isNotNull()))
-    per_day = latest_per_key(
-        tagged, ["source_system", "loan_id", "delivery_date"],
-        ["landed_at", "source_file", "line_no"],
-        [c for c in schemas.LOAN_COLUMNS if c != "loan_id"],
-    )
+    carried = [c for c in schemas.LOAN_COLUMNS if c != "loan_id"] + ["landed_at", "source_file", "line_no"]
+    return latest_per_key(tagged, ["source_system", "loan_id", "delivery_date"],
+                          ["landed_at", "source_file", "line_no"], carried)
+
+
+def loan_versions(day_rows: DataFrame) -> DataFrame:
+    """Loan versions: each day's row with ``next_delivery``, the loan's next delivery date.
+
+    A version is current from its delivery date until ``next_delivery`` (null
+    while current). The window runs over one row per loan and day, so a
+    partition is bounded by the calendar.
+    """
     by_date = Window.partitionBy("source_system", "loan_id").orderBy("delivery_date")
-    return per_day.withColumn("next_delivery", F.lead("delivery_date").over(by_date))
+    return day_rows.withColumn("next_delivery", F.lead("delivery_date").over(by_date))
 
 
 def accounts_from_versions(versions: DataFrame, mode: str = "upsert") -> DataFrame:

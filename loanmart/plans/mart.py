@@ -75,8 +75,16 @@ class LoanMart:
                 .where(F.col("customer_id").isNotNull())
                 .dropDuplicates(["source_file", "line_no"]))
 
+    def loan_day_rows(self) -> DataFrame:
+        """Both loan feeds parsed once: per loan and delivery date, the winning record (stored)."""
+        return self._build("loan_day_rows", lambda _prev: {
+            "loan_day_rows": curated.loan_day_rows(self.term_rows(), self.facility_rows())})
+
     def loan_versions(self) -> DataFrame:
-        return curated.loan_versions(self.term_rows(), self.facility_rows())
+        return curated.loan_versions(self.loan_day_rows())
+
+    def _day_rows_of(self, source: str) -> DataFrame:
+        return self.loan_day_rows().where(F.col("source_system") == source).drop("source_system")
 
     # -- storage helpers -------------------------------------------------------
     def _build(self, name: str, make: Callable[[DataFrame | None], dict[str, DataFrame]]) -> DataFrame:
@@ -87,22 +95,24 @@ class LoanMart:
         return self._tables[name]
 
     # -- structured layer ----------------------------------------------------
-    def _loan_table(self, name: str, rows: Callable[[], DataFrame], columns: list[str]) -> DataFrame:
+    def _loan_table(self, name: str, source: str, rows: Callable[[], DataFrame],
+                    columns: list[str]) -> DataFrame:
         def make(previous):
-            conformed = rows()
-            nxt = structured.load_loan_batches(conformed, previous, columns)
+            nxt = structured.load_loan_batches(self._day_rows_of(source), previous, columns)
             rejects = structured.blank_key_rows(
-                high_water_filter(conformed, previous, "delivery_date"))
+                high_water_filter(rows(), previous, "delivery_date"))
             return {name: nxt, f"{name}_quarantine": rejects}
         return self._build(name, make)
 
     def sys_a(self) -> DataFrame:
         """Structured term loans, one current row per loan."""
-        return self._loan_table("sys_a_loan_trans", self.term_rows, schemas.TERM_COLUMNS)
+        return self._loan_table("sys_a_loan_trans", schemas.SOURCE_SYSTEMS["term"], self.term_rows,
+                                schemas.TERM_COLUMNS)
 
     def sys_b(self) -> DataFrame:
         """Structured facilities, one current row per facility."""
-        return self._loan_table("sys_b_loan_trans", self.facility_rows, schemas.LOAN_COLUMNS)
+        return self._loan_table("sys_b_loan_trans", schemas.SOURCE_SYSTEMS["facility"],
+                                self.facility_rows, schemas.LOAN_COLUMNS)
 
     def customer_demographics(self) -> DataFrame:
         return self._build("customer_demographics", lambda _prev: {
