@@ -7,6 +7,8 @@ from loanmart.streaming.loads import (
     run_loan_upsert_stream,
     run_customer_upsert_stream,
     stream_output,
+    upsert_state,
+    NewestWinsState,
 )
 
 __all__ = [
@@ -16,4 +18,6 @@ __all__ = [
     "run_loan_upsert_stream",
     "run_customer_upsert_stream",
     "stream_output",
+    "upsert_state",
+    "NewestWinsState",
 ]

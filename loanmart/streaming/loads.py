@@ -5,7 +5,11 @@ schema and hands every micro-batch to a ``foreachBatch`` handler:
 
 * upserts keep one row per key, replaced only by a row newer by
   (delivery_date, landed_at, source_file, line_no), so the final state does
-  not depend on arrival order and equals the batch load;
+  not depend on arrival order and equals the batch load. The state is kept
+  merge-on-read: a micro-batch appends only its own winners (work in
+  proportion to the batch, not to the table), every few batches the log is
+  compacted into a committed snapshot, and readers take the newest row per
+  key over the snapshot and the log since;
 * audits and alerts are written per micro-batch into a folder named by the
   batch id, overwritten if the batch is replayed.
 
@@ -48,45 +52,91 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     query.awaitTermination()
 
 
-def merge_newest(current: DataFrame | None, incoming: DataFrame, key: str,
-                 columns: list[str]) -> DataFrame:
-    """Newest-wins merge by ``key``: only keys present in ``incoming`` are contested."""
-    incoming = latest_per_key(incoming, [key], ORDER, columns + ORDER)
-    if current is None:
-        return incoming
-    touched = incoming.select(key)
-    kept = current.join(touched, key, "left_anti")
-    contest = current.join(touched, key, "left_semi").unionByName(incoming)
-    return kept.unionByName(latest_per_key(contest, [key], ORDER, columns + ORDER))
+class NewestWinsState:
+    """Keyed newest-wins state on plain Parquet, merge-on-read.
 
+    ``append`` writes a micro-batch's winners to ``log/batch=<id>`` (a replay
+    overwrites the same folder); ``compact`` folds the snapshot and the log up
+    to a batch into a new snapshot, committed together with the batch it
+    covers; ``current`` is the newest row per key over the snapshot and the
+    later log. Newest-wins is associative and idempotent, so replays and the
+    order of batches do not matter.
+    """
 
-def _upsert_handler(store: TableStore, table: str, prepare: Callable[[DataFrame], DataFrame],
-                    key: str, columns: list[str]):
+    def __init__(self, spark: SparkSession, root: str, table: str, key: str,
+                 columns: list[str], compact_every: int = 8):
+        self.spark = spark
+        self.store = TableStore(spark, root)
+        self.table, self.key = table, key
+        self.carried = [c for c in columns if c != key] + [c for c in ORDER if c not in columns]
+        self.log_dir = f"{root}/_stream_log/{table}"
+        self.compact_every = compact_every
+
+    def _newest(self, df: DataFrame) -> DataFrame:
+        return latest_per_key(df, [self.key], ORDER, self.carried)
+
+    def _compacted_through(self) -> int:
+        marker = self.store.read(f"{self.table}_compacted")
+        return -1 if marker is None else marker.collect()[0]["through_batch"]
+
+    def _log(self, after: int, through: int | None = None) -> DataFrame | None:
+        try:
+            log = self.spark.read.parquet(self.log_dir)
+        except AnalysisException:
+            return None
+        cond = F.col("batch") > after
+        if through is not None:
+            cond = cond & (F.col("batch") <= through)
+        return log.where(cond).drop("batch")
+
+    def _state(self, through: int | None = None) -> DataFrame | None:
+        parts = [p for p in (self.store.read(self.table), self._log(self._compacted_through(), through))
+                 if p is not None]
+        if not parts:
+            return None
+        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self._newest(union)
+
+    def append(self, batch_id: int, incoming: DataFrame) -> None:
+        (self._newest(incoming).write.mode("overwrite")
+         .parquet(f"{self.log_dir}/batch={batch_id}"))
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, through: int) -> None:
+        state = self._state(through)
+        if state is None:
+            return
+        marker = self.spark.createDataFrame([(through,)], "through_batch long")
+        self.store.commit({self.table: state, f"{self.table}_compacted": marker}, mark_column=None)
+
+    def current(self) -> DataFrame | None:
+        return self._state()
+
+
+def _upsert_handler(state: NewestWinsState, prepare: Callable[[DataFrame], DataFrame]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = prepare(batch).where(F.col(key).isNotNull())
-        store.commit({table: merge_newest(store.read(table), incoming, key, columns)})
+        state.append(batch_id, prepare(batch).where(F.col(state.key).isNotNull()))
     return handle
 
 
 def run_loan_upsert_stream(spark: SparkSession, folder: str, feed: str, root: str,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None, compact_every: int = 8) -> None:
     """Ingest landed term-loan or facility files into the structured table at ``root``."""
     conform, table, columns = {
         "term_loan_feed": (structured.conform_term_loans, "sys_a_loan_trans", schemas.TERM_COLUMNS),
         "facility_feed": (structured.conform_facilities, "sys_b_loan_trans", schemas.LOAN_COLUMNS),
     }[feed]
-    store = TableStore(spark, root)
-    handler = _upsert_handler(store, table, conform, "loan_id",
-                              [c for c in columns if c != "loan_id"])
-    _run(read_feed_stream(spark, folder, feed, max_files_per_trigger), handler,
-         f"{root}/_checkpoints/{table}")
+    state = NewestWinsState(spark, root, table, "loan_id", columns, compact_every)
+    _run(read_feed_stream(spark, folder, feed, max_files_per_trigger),
+         _upsert_handler(state, conform), f"{root}/_checkpoints/{table}")
 
 
 def run_customer_upsert_stream(spark: SparkSession, folder: str, root: str,
                                states: DataFrame, countries: DataFrame,
-                               max_files_per_trigger: int | None = None) -> None:
+                               max_files_per_trigger: int | None = None,
+                               compact_every: int = 8) -> None:
     """Upsert landed customer records, enriched from static lookups, into the master."""
-    store = TableStore(spark, root)
 
     def prepare(batch: DataFrame) -> DataFrame:
         records = (structured.conform_customers(batch).where(F.col("customer_id").isNotNull())
@@ -96,10 +146,10 @@ def run_customer_upsert_stream(spark: SparkSession, folder: str, root: str,
         return curated.enrich_customers(newest, states, countries).join(
             newest.select("customer_id", *ORDER), "customer_id")
 
-    columns = [c for c in schemas.TBL_CUSTOMER_COLUMNS if c != "customer_id"]
-    handler = _upsert_handler(store, "tbl_customer", prepare, "customer_id", columns)
-    _run(read_feed_stream(spark, folder, "customer_feed", max_files_per_trigger), handler,
-         f"{root}/_checkpoints/tbl_customer")
+    state = NewestWinsState(spark, root, "tbl_customer", "customer_id", schemas.TBL_CUSTOMER_COLUMNS,
+                            compact_every)
+    _run(read_feed_stream(spark, folder, "customer_feed", max_files_per_trigger),
+         _upsert_handler(state, prepare), f"{root}/_checkpoints/tbl_customer")
 
 
 def _batch_folder(root: str, name: str, batch_id: int) -> str:
@@ -140,11 +190,17 @@ def run_late_file_alerts(spark: SparkSession, folder: str, feed: str, root: str,
          f"{root}/_checkpoints/late_file_alerts_{feed}")
 
 
+def upsert_state(spark: SparkSession, root: str, table: str, key: str,
+                 columns: list[str]) -> DataFrame:
+    """The current state of a stream upsert: newest row per key, in ``columns``."""
+    current = NewestWinsState(spark, root, table, key, columns).current()
+    if current is None:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)).select(*columns)
+    return current.select(*columns)
+
+
 def stream_output(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:
-    """What a stream has produced so far: a stored table, or its per-batch output folder."""
-    table = TableStore(spark, root).read(name)
-    if table is not None:
-        return table.select(*columns)
+    """What an audit or alert stream has produced so far: its per-batch output folder."""
     try:
         return spark.read.parquet(f"{root}/{name}").select(*columns)
     except AnalysisException:
