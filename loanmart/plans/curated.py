@@ -50,21 +50,25 @@ def structured_union(term: DataFrame, facility: DataFrame) -> DataFrame:
             .select("source_system", *schemas.LOAN_COLUMNS))
 
 
-def loan_day_rows(term_rows: DataFrame, facility_rows: DataFrame) -> DataFrame:
-    """Per (source_system, loan_id, delivery_date): the day's winning record.
+def loan_day_rows(rows: DataFrame, source_system: str) -> DataFrame:
+    """Per (source_system, loan_id, delivery_date): the day's winning record of one feed.
 
-    Inputs are conformed feed rows; blank keys are left out. The landing
+    ``rows`` are conformed feed rows; blank keys are left out. The landing
     columns are kept, so every later newest-wins decision can be made on this
-    table instead of on the raw feeds: it is parsed once per run.
+    table instead of on the raw feed, which is then parsed once per run.
     """
-    tagged = (tag_source(term_rows, schemas.SOURCE_SYSTEMS["term"])
-              .unionByName(tag_source(facility_rows, schemas.SOURCE_SYSTEMS["facility"]))
-              .where(F.col("loan_id").isNotNull()))
+    tagged = tag_source(rows, source_system).where(F.col("loan_id").isNotNull())
     carried = [c for c in schemas.LOAN_COLUMNS if c != "loan_id"] + ["landed_at", "source_file", "line_no"]
     return latest_per_key(tagged, ["source_system", "loan_id", "delivery_date"],
                           ["landed_at", "source_file", "line_no"], carried)
 
 
+def both_day_rows(term_rows: DataFrame, facility_rows: DataFrame) -> DataFrame:
+    """Day rows of both loan feeds from their conformed rows."""
+    return (loan_day_rows(term_rows, schemas.SOURCE_SYSTEMS["term"])
+            .unionByName(loan_day_rows(facility_rows, schemas.SOURCE_SYSTEMS["facility"])))
+
+
 def loan_versions(day_rows: DataFrame) -> DataFrame:
     """Loan versions: each day's row with ``next_delivery``, the loan's next delivery date.
 

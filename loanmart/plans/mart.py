@@ -75,17 +75,20 @@ class LoanMart:
                 .where(F.col("customer_id").isNotNull())
                 .dropDuplicates(["source_file", "line_no"]))
 
+    def _day_rows_of(self, source: str) -> DataFrame:
+        """One loan feed parsed once: per loan and delivery date, the winning record (stored)."""
+        name = f"loan_day_rows_{source}"
+        rows = self.term_rows if source == schemas.SOURCE_SYSTEMS["term"] else self.facility_rows
+        return self._build(name, lambda _prev: {name: curated.loan_day_rows(rows(), source)})
+
     def loan_day_rows(self) -> DataFrame:
-        """Both loan feeds parsed once: per loan and delivery date, the winning record (stored)."""
-        return self._build("loan_day_rows", lambda _prev: {
-            "loan_day_rows": curated.loan_day_rows(self.term_rows(), self.facility_rows())})
+        """Day rows of both loan feeds."""
+        return (self._day_rows_of(schemas.SOURCE_SYSTEMS["term"])
+                .unionByName(self._day_rows_of(schemas.SOURCE_SYSTEMS["facility"])))
 
     def loan_versions(self) -> DataFrame:
         return curated.loan_versions(self.loan_day_rows())
 
-    def _day_rows_of(self, source: str) -> DataFrame:
-        return self.loan_day_rows().where(F.col("source_system") == source).drop("source_system")
-
     # -- storage helpers -------------------------------------------------------
     def _build(self, name: str, make: Callable[[DataFrame | None], dict[str, DataFrame]]) -> DataFrame:
         """Build ``name`` once: ``make(previous)`` returns the tables to commit together."""
@@ -98,7 +101,8 @@ class LoanMart:
     def _loan_table(self, name: str, source: str, rows: Callable[[], DataFrame],
                     columns: list[str]) -> DataFrame:
         def make(previous):
-            nxt = structured.load_loan_batches(self._day_rows_of(source), previous, columns)
+            nxt = structured.load_loan_batches(self._day_rows_of(source).drop("source_system"),
+                                               previous, columns)
             rejects = structured.blank_key_rows(
                 high_water_filter(rows(), previous, "delivery_date"))
             return {name: nxt, f"{name}_quarantine": rejects}

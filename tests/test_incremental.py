@@ -124,7 +124,7 @@ def versions_of(owners):
 @given(st.lists(record, min_size=1, max_size=25))
 def test_account_master_and_history_match_daily_runs(spark, draws):
     term, fac, term_df, fac_df = build(spark, draws)
-    versions = curated.loan_versions(curated.loan_day_rows(structured.conform_term_loans(term_df),
+    versions = curated.loan_versions(curated.both_day_rows(structured.conform_term_loans(term_df),
                                                            structured.conform_facilities(fac_df)))
     want_upsert, want_insert, owners = brute_force_runs(term, fac)
 
