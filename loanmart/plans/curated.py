@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from loanmart import schemas
 from loanmart.operators import earliest_per_key, latest_per_key, lookup_join
 from loanmart.plans import structured
-from loanmart.plans import sql_text as q
 
 #: Order that picks an account's owner among its current loan rows, newest first.
 OWNER_ORDER = ("batch_date", "ingestion_ts", "origination_date", "loan_id", "customer_id")
