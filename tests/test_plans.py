@@ -31,7 +31,7 @@ def test_customer_lookups_are_broadcast(spark, mart):
 
 
 def test_newest_row_is_aggregated_map_side(spark, mart):
-    plan = plan_of(mart.loan_versions())
+    plan = plan_of(curated.loan_day_rows(mart.term_rows(), "loan_sys_a"))
     assert "partial_max" in plan
 
 
