@@ -19,8 +19,17 @@ from loanmart.plans.mart import LoanMart
 from loanmart.session import new_run_folder
 
 
+#: The mart of the job run last; its in-memory day rows are released when the
+#: next job starts, so a session running many jobs holds one run's cache at most.
+_current: list[LoanMart] = []
+
+
 def _mart(spark: SparkSession, landing_dir: str) -> LoanMart:
-    return LoanMart(spark, landing_dir)
+    while _current:
+        _current.pop().release()
+    mart = LoanMart(spark, landing_dir)
+    _current.append(mart)
+    return mart
 
 
 # -- structured layer ---------------------------------------------------------
@@ -360,15 +369,21 @@ CRASH_THROUGH = dt.date(2025, 1, 15)
 def interrupted_load_resume(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Structured loads stopped mid-way, then restarted: the same tables as one full run."""
     root = new_run_folder(spark, "resume")
-    daily.structured_loan_state(LoanMart(spark, landing_dir, root, through=STOP_AFTER))
-    daily.write_uncommitted_batch(LoanMart(spark, landing_dir, root, through=CRASH_THROUGH))
+    stopped = LoanMart(spark, landing_dir, root, through=STOP_AFTER)
+    daily.structured_loan_state(stopped)
+    stopped.release()
+    crashed = LoanMart(spark, landing_dir, root, through=CRASH_THROUGH)
+    daily.write_uncommitted_batch(crashed)
+    crashed.release()
     return daily.resume_loads(spark, landing_dir, root)
 
 
 def backfill_from_date(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Structured loan tables rebuilt from 2025-03-01 onward over a completed load."""
     root = new_run_folder(spark, "backfill")
-    daily.structured_loan_state(LoanMart(spark, landing_dir, root))
+    completed = LoanMart(spark, landing_dir, root)
+    daily.structured_loan_state(completed)
+    completed.release()
     return daily.backfill_loans(spark, landing_dir, root, BACKFILL_FROM)
 
 

@@ -48,7 +48,10 @@ def write_uncommitted_batch(mart: LoanMart) -> list[str]:
 
 def resume_loads(spark: SparkSession, landing_dir: str, root: str) -> DataFrame:
     """Restart the structured loads at ``root``: apply every batch after the stored marks."""
-    return structured_loan_state(LoanMart(spark, landing_dir, root))
+    mart = LoanMart(spark, landing_dir, root)
+    state = structured_loan_state(mart)
+    mart.release()
+    return state
 
 
 def backfill_loans(spark: SparkSession, landing_dir: str, root: str, from_date: dt.date) -> DataFrame:

@@ -15,6 +15,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,10 +77,24 @@ class LoanMart:
                 .dropDuplicates(["source_file", "line_no"]))
 
     def _day_rows_of(self, source: str) -> DataFrame:
-        """One loan feed parsed once: per loan and delivery date, the winning record (stored)."""
+        """One loan feed parsed once per run: per loan and delivery date, the winning record.
+
+        Kept for the run (memory, spilling to disk) rather than written: the
+        structured load, the masters and the histories reuse it, and a lost
+        block is recomputed from the feed.
+        """
         name = f"loan_day_rows_{source}"
-        rows = self.term_rows if source == schemas.SOURCE_SYSTEMS["term"] else self.facility_rows
-        return self._build(name, lambda _prev: {name: curated.loan_day_rows(rows(), source)})
+        if name not in self._tables:
+            rows = self.term_rows if source == schemas.SOURCE_SYSTEMS["term"] else self.facility_rows
+            self._tables[name] = curated.loan_day_rows(rows(), source).persist(
+                StorageLevel.MEMORY_AND_DISK)
+        return self._tables[name]
+
+    def release(self) -> None:
+        """Drop what this run keeps in memory; stored tables stay."""
+        for name, df in self._tables.items():
+            if name.startswith("loan_day_rows_"):
+                df.unpersist()
 
     def loan_day_rows(self) -> DataFrame:
         """Day rows of both loan feeds."""
