@@ -1,0 +1,33 @@
+"""Connected components of a graph given as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``component``: the smallest node that each node of ``edges(a, b)`` reaches.
+
+    Each pass links every neighbour of a node to the smallest node it knows,
+    first among the larger ones, then among the smaller ones, until all stars
+    are complete. Passes grow with the logarithm of the node count. Nodes
+    without edges are not in the result.
+    """
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    before = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        larger = larger.union(least.where("m < a")).where("a != b").distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a")
+        edges = (
+            smaller.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least).where("a != b").distinct()
+            .checkpoint())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                edges.select("b", "b").distinct())
+        before = now
