@@ -72,7 +72,7 @@ def windows_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.where(inside, symbols[np.minimum(place, len(data))], 0), text, inside.sum(axis=1)
 
 
-def fit(texts: list[str], languages: list[str], epochs: int = 8, seed: int = 7) -> Model:
+def fit(texts: list[str], languages: list[str], steps: int = 600, seed: int = 7) -> Model:
     """Train on labelled texts by stochastic gradient steps (Adam)."""
     names = sorted(set(languages))
     windows, text, _ = windows_of(*text_bytes(pa.array(texts, pa.string())))
@@ -82,46 +82,49 @@ def fit(texts: list[str], languages: list[str], epochs: int = 8, seed: int = 7)
     model = Model(names, {w: small(w, SYMBOLS, FILTERS) for w in WIDTHS},
                   small(len(WIDTHS) * FILTERS, len(names)), np.zeros(len(names), np.float32))
     values = [*model.filters.values(), model.weights, model.bias]
-    mean, spread, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // 128)):
-            x, n = windows[rows], np.arange(len(rows))
-            answers = model.responses(x)
-            best = [r.argmax(axis=1) for r in answers]
-            features = np.concatenate([r.max(axis=1) for r in answers], axis=1)
-            error = model.probabilities(features)
-            error[n, label[rows]] -= 1
-            error /= len(rows)
-            back = error @ model.weights.T
-            slopes = []
-            for i, w in enumerate(WIDTHS):
-                slope, part = np.zeros_like(model.filters[w]), back[:, i * FILTERS:(i + 1) * FILTERS]
-                for k in range(w):
-                    np.add.at(slope[k], (x[n[:, None], best[i] + k], np.arange(FILTERS)[None, :]), part)
-                slopes.append(slope)
-            step += 1
-            for v, m, s, g in zip(values, mean, spread, [*slopes, features.T @ error, error.sum(axis=0)]):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                v -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
+    mean, spread, n = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], np.arange(128)
+    for step in range(1, steps + 1):
+        rows = rng.integers(len(windows), size=len(n))
+        x = windows[rows]
+        answers = model.responses(x)
+        best = [r.argmax(axis=1) for r in answers]
+        features = np.concatenate([r.max(axis=1) for r in answers], axis=1)
+        error = model.probabilities(features)
+        error[n, label[rows]] -= 1
+        error /= len(n)
+        back = error @ model.weights.T
+        slopes = []
+        for i, w in enumerate(WIDTHS):
+            slope, part = np.zeros_like(model.filters[w]), back[:, i * FILTERS:(i + 1) * FILTERS]
+            for k in range(w):
+                np.add.at(slope[k], (x[n[:, None], best[i] + k], np.arange(FILTERS)[None, :]), part)
+            slopes.append(slope)
+        for v, m, s, g in zip(values, mean, spread, [*slopes, features.T @ error, error.sum(axis=0)]):
+            m += 0.1 * (g - m)
+            s += 0.001 * (g * g - s)
+            v -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
     return model
 
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id") -> Model | None:
     """Learn from a sample of labelled texts: up to SAMPLE windows of each language.
 
-    The sample is spread evenly by the key's hash, and each text gives one
-    window from a place that the hash decides. None if nothing is labelled.
+    The sample is spread evenly by the key's hash. Each text gives one window, or
+    up to eight where there are few texts, from places that the hash decides.
+    None if nothing is labelled.
     """
     labelled = labelled.where(F.col(language).isNotNull() & F.col(text).rlike("\\p{L}"))
     counts = labelled.groupBy(language).count().orderBy(F.desc("count"), language).limit(MOST_LANGUAGES).collect()
     if not counts:
         return None
-    share = F.create_map(*(F.lit(x) for row in counts for x in (row[0], min(1.0, SAMPLE / row[1]))))
-    draw = F.pmod(F.xxhash64(key), F.lit(1_000_003))
-    window = F.substring(F.col(text), (draw % F.greatest(F.length(text) - 200, F.lit(1)) + 1).cast("int"), F.lit(WINDOW))
-    rows = labelled.where(draw / 1_000_003 < F.try_element_at(share, F.col(language))).select(
-        window.alias("text"), F.col(language).alias("language")).orderBy("text", "language").collect()
+    share = F.create_map(*(F.lit(x) for row in counts for x in (row[0], SAMPLE / row[1])))
+    draws = labelled.withColumn("_share", F.try_element_at(share, F.col(language))).where(
+        F.pmod(F.xxhash64(key), F.lit(1_000_003)) / 1_000_003 < F.col("_share"))
+    places = draws.withColumn("_draw", F.explode(F.expr("sequence(1, cast(greatest(1, least(8, _share)) as int))")))
+    place = F.pmod(F.xxhash64(key, "_draw"), F.greatest(F.length(text) - WINDOW // 2, F.lit(1))) + 1
+    rows = places.select(
+        F.substring(F.col(text), place.cast("int"), F.lit(WINDOW)).alias("text"), F.col(language).alias("language")
+    ).orderBy("text", "language").collect()
     return fit([r.text for r in rows], [r.language for r in rows])
 
 

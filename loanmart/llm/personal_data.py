@@ -71,7 +71,8 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     """The contexts of a value: two words before it, and one on each side."""
     before = WORD.findall(text[max(0, start - CONTEXT):start].lower())
     after = WORD.findall(text[end:end + CONTEXT].lower())
-    return [" ".join(before[-2:]) + " _"] * (len(before) > 1) + [f"{before[-1]} _ {after[0]}"] * bool(before and after)
+    found = [" ".join(before[-2:]) + " _"] if len(before) > 1 else []
+    return [*found, f"{before[-1]} _ {after[0]}"] if before and after else found
 
 
 def _mentions(text: str) -> tuple[list[tuple[int, int, int]], list[dict]]:
