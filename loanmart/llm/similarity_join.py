@@ -9,8 +9,9 @@ sets can have differences, so linked sets agree in a whole block. The boundary
 between light and heavy is where scanning lists becomes cheaper than enumerating.
 
 Links that join nothing new needn't be found: what counts is which documents are
-connected. Members of a list are first compared with one hub each; only those
-still apart are then compared among each other.
+connected. Members of a list are first compared with one hub only. Two members
+that are still apart can only be linked if they share shingles that the hub
+lacks, or if both lack much of the hub; only such pairs are compared.
 """
 
 from __future__ import annotations
@@ -156,24 +157,54 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from held.to_batches()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) of sets that are linked, by their whole texts."""
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) of sets with what their whole texts say.
 
-    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
+    ``linked``; ``size``: shingles of a; ``hub_size``: those of b; ``missing``: b's
+    that a lacks; ``extra``: a's that b lacks, and as ``first_extra`` the smallest
+    of them. Another set linked to a that must share some extra shingles shares
+    one of these: it can miss no more of a than the threshold allows.
+    """
+    kind = "struct<linked:boolean,size:int,hub_size:int,missing:int,extra:int,first_extra:array<bigint>>"
+
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        facts, firsts = [], []
         for first in range(0, len(a), 256):
-            both = zip(_sets(a.slice(first, 256), width), _sets(b.slice(first, 256), width))
-            for x, y in both:
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                out.append(common >= threshold * (len(x) + len(y) - common) - EPSILON)
-        return pa.array(out, pa.bool_())
-
-    linked.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
-    check = F.arrow_udf(linked, "boolean")
+            for x, y in zip(_sets(a.slice(first, 256), width), _sets(b.slice(first, 256), width)):
+                extra = np.setdiff1d(x, y, assume_unique=True)
+                common = len(x) - len(extra)
+                linked = common >= threshold * (len(x) + len(y) - common) - EPSILON
+                facts.append((linked, len(x), len(y), len(y) - common, len(extra)))
+                firsts.append(extra[:floor((1 - threshold) * len(x) + EPSILON) + 1].view(np.int64))
+        linked, *numbers = zip(*facts) if facts else ((),) * 5
+        return pa.StructArray.from_arrays(
+            [pa.array(linked, pa.bool_()), *(pa.array(n, pa.int32()) for n in numbers),
+             pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)], dtype=np.int32),
+                                      np.concatenate([np.zeros(0, np.int64), *firsts]))],
+            ["linked", "size", "hub_size", "missing", "extra", "first_extra"])
+
+    compare.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
     return (
         pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(check("text_a", "text_b")).select("a", "b"))
+        .select("a", "b", F.arrow_udf(compare, kind)("text_a", "text_b").alias("found")).select("a", "b", "found.*"))
+
+
+def _still_possible(stars: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of members of a hub's star that may be linked though they are in different groups."""
+    members = stars.join(groups, F.col("a") == F.col("node"), "left").withColumn("group", F.coalesce("component", "a"))
+    mixed_hubs = members.groupBy("b").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
+    members = stored(members.join(mixed_hubs.select("b"), "b").drop("node", "component"), "apart")
+    pair = [F.greatest("p.a", "q.a").alias("a"), F.least("p.a", "q.a").alias("b")]
+    extras = members.select("b", "a", "group", F.explode("first_extra").alias("shingle"))
+    sharing = extras.alias("p").join(extras.alias("q"), F.expr(
+        "p.b = q.b and p.shingle = q.shingle and p.group < q.group")).select(pair)
+    # Without a common extra shingle, both have at most the hub's shingles that neither lacks.
+    close = members.where(F.col("extra") <= (1 - threshold) * F.col("size") + EPSILON).drop("first_extra")
+    lacking = close.alias("p").join(close.alias("q"), F.expr(
+        f"p.b = q.b and p.group < q.group and {threshold / (1 + threshold)} * (p.size + q.size)"
+        f" <= p.hub_size - greatest(p.missing, q.missing) + {EPSILON}")).select(pair)
+    return sharing.union(lacking).distinct().join(stars.select("a", "b"), ["a", "b"], "left_anti")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -199,19 +230,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    .select(F.col("set").alias("a"), "b").distinct(), "hub-pairs")
     members = stars.select(F.col("a").alias("set")).union(stars.select("b")).distinct()
     texts = stored(source.join(firsts.join(members, "set"), "doc").select("set", "text"), "similar-texts")
-    links = stored(_verified(stars, texts, width, threshold), "links")
-
-    groups = connected_components(links)
-    placed = (
-        shared.join(hubs.select("entry"), "entry").join(groups, F.col("set") == F.col("node"), "left")
-        .select("entry", "set", F.coalesce("component", "set").alias("component")))
-    apart = placed.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    apart = stored(placed.join(apart.select("entry"), "entry"), "apart")
-    pairs = (
-        apart.alias("p").join(apart.alias("q"), F.expr("p.entry = q.entry and p.component < q.component"))
-        .select(F.greatest("p.set", "q.set").alias("a"), F.least("p.set", "q.set").alias("b")).distinct()
-        .join(stars, ["a", "b"], "left_anti"))
-    links = links.union(stored(_verified(pairs, texts, width, threshold), "late-links"))
+    stars = stored(_compared(stars, texts, width, threshold), "stars")
+    links = stars.where("linked").select("a", "b")
+    pairs = _still_possible(stars, connected_components(links), threshold)
+    late = stored(_compared(pairs, texts, width, threshold).where("linked").select("a", "b"), "late-links")
+    links = links.union(late)
 
     groups = connected_components(links)
     named = sets.select("doc", "n_shingles", "set").join(groups, F.col("set") == F.col("node"), "left").select(
