@@ -9,9 +9,9 @@ sets can have differences, so linked sets agree in a whole block. The boundary
 between light and heavy is where scanning lists becomes cheaper than enumerating.
 
 Links that join nothing new needn't be found: what counts is which documents are
-connected. Members of a list are first compared with one hub only. Two members
-that are still apart can only be linked if they share shingles that the hub
-lacks, or if both lack much of the hub; only such pairs are compared.
+connected. Members of a list are first compared with one hub, the member that
+shares the most with others. Those that this leaves apart are then compared with
+the hub's other members in blocks, which yields links but never a list of pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from math import ceil, comb, floor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,10 @@ LIST_COST = 8
 CLASS_RATIO = 1.5
 #: Share of spare blocks, which lets each set leave out its emptiest ones.
 SPARE = 0.15
+#: Members of a hub that one task compares with as many others.
+BLOCK = 256
+#: Shingles whose occurrences are counted at a time.
+COLUMNS = 4096
 EPSILON = 1e-9
 
 
@@ -157,54 +162,81 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from held.to_batches()
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) of sets with what their whole texts say.
+def _linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The pairs (a, b) of sets that are linked, by their whole texts."""
 
-    ``linked``; ``size``: shingles of a; ``hub_size``: those of b; ``missing``: b's
-    that a lacks; ``extra``: a's that b lacks, and as ``first_extra`` the smallest
-    of them. Another set linked to a that must share some extra shingles shares
-    one of these: it can miss no more of a than the threshold allows.
-    """
-    kind = "struct<linked:boolean,size:int,hub_size:int,missing:int,extra:int,first_extra:array<bigint>>"
-
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        facts, firsts = [], []
+    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
         for first in range(0, len(a), 256):
             for x, y in zip(_sets(a.slice(first, 256), width), _sets(b.slice(first, 256), width)):
-                extra = np.setdiff1d(x, y, assume_unique=True)
-                common = len(x) - len(extra)
-                linked = common >= threshold * (len(x) + len(y) - common) - EPSILON
-                facts.append((linked, len(x), len(y), len(y) - common, len(extra)))
-                firsts.append(extra[:floor((1 - threshold) * len(x) + EPSILON) + 1].view(np.int64))
-        linked, *numbers = zip(*facts) if facts else ((),) * 5
-        return pa.StructArray.from_arrays(
-            [pa.array(linked, pa.bool_()), *(pa.array(n, pa.int32()) for n in numbers),
-             pa.ListArray.from_arrays(np.cumsum([0, *map(len, firsts)], dtype=np.int32),
-                                      np.concatenate([np.zeros(0, np.int64), *firsts]))],
-            ["linked", "size", "hub_size", "missing", "extra", "first_extra"])
-
-    compare.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                out.append(common >= threshold * (len(x) + len(y) - common) - EPSILON)
+        return pa.array(out, pa.bool_())
+
+    linked.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
     return (
         pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", F.arrow_udf(compare, kind)("text_a", "text_b").alias("found")).select("a", "b", "found.*"))
-
-
-def _still_possible(stars: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of members of a hub's star that may be linked though they are in different groups."""
-    members = stars.join(groups, F.col("a") == F.col("node"), "left").withColumn("group", F.coalesce("component", "a"))
-    mixed_hubs = members.groupBy("b").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y")
-    members = stored(members.join(mixed_hubs.select("b"), "b").drop("node", "component"), "apart")
-    pair = [F.greatest("p.a", "q.a").alias("a"), F.least("p.a", "q.a").alias("b")]
-    extras = members.select("b", "a", "group", F.explode("first_extra").alias("shingle"))
-    sharing = extras.alias("p").join(extras.alias("q"), F.expr(
-        "p.b = q.b and p.shingle = q.shingle and p.group < q.group")).select(pair)
-    # Without a common extra shingle, both have at most the hub's shingles that neither lacks.
-    close = members.where(F.col("extra") <= (1 - threshold) * F.col("size") + EPSILON).drop("first_extra")
-    lacking = close.alias("p").join(close.alias("q"), F.expr(
-        f"p.b = q.b and p.group < q.group and {threshold / (1 + threshold)} * (p.size + q.size)"
-        f" <= p.hub_size - greatest(p.missing, q.missing) + {EPSILON}")).select(pair)
-    return sharing.union(lacking).distinct().join(stars.select("a", "b"), ["a", "b"], "left_anti")
+        .where(F.arrow_udf(linked, "boolean")("text_a", "text_b")).select("a", "b"))
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    column, member = np.unique(np.concatenate([*left, *right]), return_inverse=True)[1], \
+        np.repeat(np.arange(len(left) + len(right)), [len(x) for x in (*left, *right)])
+    shared = np.bincount(column) > 1
+    keep = shared[column]
+    column, member = (np.cumsum(shared) - 1)[column[keep]], member[keep]
+    order = np.argsort(column, kind="stable")
+    column, member = column[order], member[order]
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        holds = np.zeros((len(left) + len(right), COLUMNS), np.float32)
+        holds[member[part], column[part] - first] = 1
+        counts += holds[:len(left)] @ holds[len(left):].T
+    return counts
+
+
+def _links_of_apart(stars: DataFrame, groups: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links (a, b) between members of a hub, for members outside the hub's own group.
+
+    Members are dealt into blocks, so a hub of any size is spread over many tasks.
+    """
+    group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+    members = (
+        stars.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+        .select("a", "b", F.coalesce("a_group", "a").alias("group"), F.coalesce("b_group", "b").alias("hub_group")))
+    apart = F.col("group") != F.col("hub_group")
+    sizes = members.groupBy("b").agg(F.count("*").alias("all"), F.count_if(apart).alias("apart")).where(
+        "apart > 0 and all > 1").select("b", F.ceil(F.col("apart") / BLOCK).alias("lefts"), F.ceil(F.col("all") / BLOCK).alias("rights"))
+    members = stored(members.join(sizes, "b"), "apart")
+    own = lambda count: F.pmod(F.xxhash64("a"), F.col(count))
+    others = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    blocks = (
+        members.where(apart).select("b", "a", "group", own("lefts").alias("i"), others("rights").alias("j"), F.lit(True).alias("left"))
+        .union(members.select("b", "a", "group", others("lefts").alias("i"), own("rights").alias("j"), F.lit(False)))
+        .join(texts.withColumnRenamed("set", "a"), "a"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        sides = [block.filter(side) for side in (block.column("left"), pc.invert(block.column("left")))]
+        found = []
+        if all(side.num_rows for side in sides):
+            sets = [_sets(side.column("text").combine_chunks(), width) for side in sides]
+            common = common_counts(*sets)
+            size = [np.array([len(x) for x in side], np.float64) for side in sets]
+            linked = common >= threshold * (size[0][:, None] + size[1][None, :] - common) - EPSILON
+            name, group = ([side.column(c).to_numpy() for side in sides] for c in ("a", "group"))
+            linked &= group[0][:, None] != group[1][None, :]
+            for x in np.flatnonzero(linked.any(axis=1)):
+                partners = np.flatnonzero(linked[x])
+                for y in partners[np.unique(group[1][partners], return_index=True)[1]]:  # one link to a group is enough
+                    found.append((int(name[0][x]), int(name[1][y])))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    compare.__annotations__ = {"block": pa.Table, "return": pa.Table}
+    return blocks.groupBy("b", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -225,15 +257,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .repartitionByRange("entry", "set").sortWithinPartitions("entry", "set"))
     shared = stored(lists.mapInArrow(_shared, "entry long, set long"), "shared-entries")
 
-    hubs = shared.groupBy("entry").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b != last")
-    stars = stored(shared.join(hubs.select("entry", "b"), "entry").where("set != b")
-                   .select(F.col("set").alias("a"), "b").distinct(), "hub-pairs")
+    lengths = shared.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1")
+    weights = shared.join(lengths, "entry").groupBy("set").agg(F.sum("members").alias("weight"))
+    weighted = shared.join(weights, "set")
+    hubs = weighted.groupBy("entry").agg(F.max(F.struct("weight", "set"))["set"].alias("b"))
+    stars = stored(weighted.join(hubs, "entry").where("set != b").select(F.col("set").alias("a"), "b").distinct(), "stars")
     members = stars.select(F.col("a").alias("set")).union(stars.select("b")).distinct()
     texts = stored(source.join(firsts.join(members, "set"), "doc").select("set", "text"), "similar-texts")
-    stars = stored(_compared(stars, texts, width, threshold), "stars")
-    links = stars.where("linked").select("a", "b")
-    pairs = _still_possible(stars, connected_components(links), threshold)
-    late = stored(_compared(pairs, texts, width, threshold).where("linked").select("a", "b"), "late-links")
+    links = stored(_linked_pairs(stars, texts, width, threshold), "links")
+    late = stored(_links_of_apart(stars, connected_components(links), texts, width, threshold), "late-links")
     links = links.union(late)
 
     groups = connected_components(links)
