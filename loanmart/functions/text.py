@@ -43,7 +43,8 @@ def clean_text(df, columns):
 def utc_wall_time(c: Column | str) -> Column:
     """A timestamp as a ``timestamp_ntz`` holding its UTC wall-clock time.
 
-    Independent of the session time zone: the local wall time is shifted back
-    from the session zone to UTC.
+    Independent of the session time zone, also in the hours in which its clocks
+    change: the microseconds since 1970 are added to the start of 1970.
     """
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+    seconds = F.unix_micros(_col(c)).cast("decimal(20,0)") / 1000000
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)

@@ -108,17 +108,17 @@ def source_system_tag(spark: SparkSession, landing_dir: str) -> DataFrame:
 # -- report ---------------------------------------------------------------------
 def monthly_loan_sales_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Monthly lending report by month, state, industry and product (a named view)."""
-    return _mart(spark, landing_dir).monthly_loan_sales("limit")
+    return _mart(spark, landing_dir).publish_monthly_loan_sales("limit")
 
 
 def monthly_loan_sales_utilized(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The monthly report with facility exposure as the drawn amount."""
-    return _mart(spark, landing_dir).monthly_loan_sales("utilized")
+    return _mart(spark, landing_dir).publish_monthly_loan_sales("utilized")
 
 
 def monthly_loan_sales_approx(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The monthly report with approximate distinct counts."""
-    return _mart(spark, landing_dir).monthly_loan_sales(
+    return _mart(spark, landing_dir).publish_monthly_loan_sales(
         "limit", approximate=True, view_name="monthly_loan_sales_approx")
 
 
@@ -281,9 +281,15 @@ def missing_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Rejected delivered records with their reasons, stored as the quarantine table."""
+    """Rejected delivered records with their reasons.
+
+    Both halves are stored together: the rejects as the quarantine table, all
+    other records as one ``<feed>_loadable`` table per feed.
+    """
     m = _mart(spark, landing_dir)
-    return m.store.commit({"feed_quarantine": landing.quarantine(m.feeds())},
+    feeds = m.feeds()
+    halves = {f"{name}_loadable": landing.loadable_records(name, feed) for name, feed in feeds.items()}
+    return m.store.commit({"feed_quarantine": landing.quarantine(feeds), **halves},
                           mark_column=None)["feed_quarantine"]
 
 
@@ -401,8 +407,7 @@ def daily_run_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
 def facility_utilization_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per month end and product: open facilities, limits, drawn amounts and usage."""
     m = _mart(spark, landing_dir)
-    facilities = history.loan_history(m.loan_versions()).where(
-        F.col("source_system") == schemas.SOURCE_SYSTEMS["facility"])
+    facilities = history.loan_history(m.facility_versions())
     horizon = m.feed("facility_feed").agg(F.max("delivery_date")).scalar()
     return history.facility_utilization_trend(facilities, horizon)
 

@@ -94,6 +94,19 @@ def accounts_from_versions(versions: DataFrame, mode: str = "upsert") -> DataFra
     return master.select(*schemas.TBL_ACCOUNT_COLUMNS)
 
 
+def touched_versions(before: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Loan versions that decide the owners of accounts named by new day rows.
+
+    ``before`` holds both structured tables as they stood before the new rows.
+    Other accounts keep their owner, so their loans aren't needed.
+    """
+    columns = ["source_system", "loan_id", "account_id", "customer_id", "origination_date", "batch_date",
+               "ingestion_ts"]
+    accounts = new_rows.select("account_id").distinct()
+    rows = before.join(accounts, "account_id", "left_semi").select(*columns).unionByName(new_rows.select(*columns))
+    return loan_versions(rows.withColumn("delivery_date", F.col("batch_date")))
+
+
 def derive_account_owners(loans: DataFrame) -> DataFrame:
     """One day's account owners: per account, the newest current loan row.
 

@@ -137,7 +137,7 @@ def daily_run(mart: LoanMart, enforce_gates: bool = True) -> DataFrame:
     if enforce_gates and not curated_gate["open"]:
         log.extend((step, "skipped", None) for step in later[-2:])
         return mart.spark.createDataFrame(log, RUN_LOG)
-    record("publish:monthly_loan_sales", "done", mart.monthly_loan_sales())
+    record("publish:monthly_loan_sales", "done", mart.publish_monthly_loan_sales())
     record("export", "done", export_manifest(mart))
     return mart.spark.createDataFrame(log, RUN_LOG)
 

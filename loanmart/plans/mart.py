@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart import schemas
-from loanmart.operators import checks, high_water_filter, insert_new_keys, merge_upsert
+from loanmart.operators import checks, insert_new_keys, merge_upsert
 from loanmart.plans import curated, quality, report, structured
 from loanmart.session import new_run_folder
 from loanmart.sources import TableStore, read_feed, read_lookup
 
 
+#: Structured loan tables with the feed and source system each comes from.
+LOAN_TABLES = {"sys_a_loan_trans": ("term_loan_feed", schemas.SOURCE_SYSTEMS["term"]),
+               "sys_b_loan_trans": ("facility_feed", schemas.SOURCE_SYSTEMS["facility"])}
+
+
 @dataclass(frozen=True)
 class RunParams:
     """Parameters of a run, injected rather than read from the clock."""
@@ -49,6 +54,9 @@ class LoanMart:
         self.store = TableStore(spark, self.root)
         self.params = params or RunParams()
         self._tables: dict[str, DataFrame] = {}
+        #: The structured loan tables as earlier runs left them, and their high-water marks.
+        self._before = {name: self.store.read(name) for name in LOAN_TABLES}
+        self._marks = {name: self.store.high_water(name) for name in LOAN_TABLES}
 
     # -- feeds ---------------------------------------------------------------
     def feed(self, name: str) -> DataFrame:
@@ -101,9 +109,42 @@ class LoanMart:
         return (self._day_rows_of(schemas.SOURCE_SYSTEMS["term"])
                 .unionByName(self._day_rows_of(schemas.SOURCE_SYSTEMS["facility"])))
 
+    def _new_rows(self, name: str) -> DataFrame:
+        """Conformed records of one loan feed that this run loads.
+
+        The stored mark is a plain date in the filter, so it reaches the scan:
+        a daily run reads the new day's records only.
+        """
+        feed, source = LOAN_TABLES[name]
+        rows = self.feed(feed)
+        if self._marks[name] is not None:
+            rows = rows.where(F.col("delivery_date") > F.lit(self._marks[name]))
+        conform = structured.conform_term_loans if feed == "term_loan_feed" else structured.conform_facilities
+        return conform(rows)
+
+    def _new_day_rows(self, name: str) -> DataFrame:
+        """Day rows of the records that this run loads; on a first load all of them."""
+        source = LOAN_TABLES[name][1]
+        if self._marks[name] is None:
+            return self._day_rows_of(source)
+        return curated.loan_day_rows(self._new_rows(name), source)
+
+    def _deciding_versions(self) -> DataFrame:
+        """Loan versions that the account master follows from: those of loaded records only."""
+        if all(table is None for table in self._before.values()):
+            return self.loan_versions()
+        new = self._new_day_rows("sys_a_loan_trans").unionByName(self._new_day_rows("sys_b_loan_trans"))
+        empty = self.spark.createDataFrame([], new.select(*schemas.LOAN_COLUMNS).schema)
+        before = curated.structured_union(*(empty if t is None else t for t in self._before.values()))
+        return curated.touched_versions(before, new)
+
     def loan_versions(self) -> DataFrame:
         return curated.loan_versions(self.loan_day_rows())
 
+    def facility_versions(self) -> DataFrame:
+        """Versions of the facility feed's loans alone."""
+        return curated.loan_versions(self._day_rows_of(schemas.SOURCE_SYSTEMS["facility"]))
+
     # -- storage helpers -------------------------------------------------------
     def _build(self, name: str, make: Callable[[DataFrame | None], dict[str, DataFrame]]) -> DataFrame:
         """Build ``name`` once: ``make(previous)`` returns the tables to commit together."""
@@ -113,25 +154,23 @@ class LoanMart:
         return self._tables[name]
 
     # -- structured layer ----------------------------------------------------
-    def _loan_table(self, name: str, source: str, rows: Callable[[], DataFrame],
-                    columns: list[str]) -> DataFrame:
+    def _loan_table(self, name: str, columns: list[str]) -> DataFrame:
         def make(previous):
-            nxt = structured.load_loan_batches(self._day_rows_of(source).drop("source_system"),
-                                               previous, columns)
-            rejects = structured.blank_key_rows(
-                high_water_filter(rows(), previous, "delivery_date"))
-            return {name: nxt, f"{name}_quarantine": rejects}
+            loaded = structured.apply_loan_batches(
+                self._new_day_rows(name).drop("source_system"), previous, columns)
+            rejects = structured.blank_key_rows(self._new_rows(name))
+            earlier = self.store.read(f"{name}_quarantine")
+            return {name: loaded,
+                    f"{name}_quarantine": rejects if earlier is None else earlier.unionByName(rejects)}
         return self._build(name, make)
 
     def sys_a(self) -> DataFrame:
         """Structured term loans, one current row per loan."""
-        return self._loan_table("sys_a_loan_trans", schemas.SOURCE_SYSTEMS["term"], self.term_rows,
-                                schemas.TERM_COLUMNS)
+        return self._loan_table("sys_a_loan_trans", schemas.TERM_COLUMNS)
 
     def sys_b(self) -> DataFrame:
         """Structured facilities, one current row per facility."""
-        return self._loan_table("sys_b_loan_trans", schemas.SOURCE_SYSTEMS["facility"],
-                                self.facility_rows, schemas.LOAN_COLUMNS)
+        return self._loan_table("sys_b_loan_trans", schemas.LOAN_COLUMNS)
 
     def customer_demographics(self) -> DataFrame:
         return self._build("customer_demographics", lambda _prev: {
@@ -166,7 +205,7 @@ class LoanMart:
         name = "tbl_account" if mode == "upsert" else f"tbl_account_{mode}"
 
         def make(previous):
-            derived = curated.accounts_from_versions(self.loan_versions(), mode)
+            derived = curated.accounts_from_versions(self._deciding_versions(), mode)
             if mode == "upsert":
                 nxt = merge_upsert(previous, derived, ["account_id"],
                                    ["customer_id", "batch_date", "ingestion_ts"])
@@ -190,12 +229,14 @@ class LoanMart:
         return self._build(name, make)
 
     # -- report ----------------------------------------------------------------
-    def monthly_loan_sales(self, exposure_basis: str = "limit", approximate: bool = False,
-                           view_name: str | None = None) -> DataFrame:
-        """The monthly report, published as a temporary view and returned."""
-        df = report.monthly_loan_sales(self.tbl_loan(exposure_basis), self.tbl_account_loan(),
-                                       self.tbl_account(), self.tbl_customer(),
-                                       self.params.report_ts, approximate)
+    def monthly_loan_sales(self, exposure_basis: str = "limit", approximate: bool = False) -> DataFrame:
+        """The monthly report, not published: what the curated checks and exports read."""
+        return report.monthly_loan_sales(*self.report_inputs(exposure_basis), self.params.report_ts, approximate)
+
+    def publish_monthly_loan_sales(self, exposure_basis: str = "limit", approximate: bool = False,
+                                   view_name: str | None = None) -> DataFrame:
+        """Publish the monthly report as a view of the session, and return it."""
+        df = self.monthly_loan_sales(exposure_basis, approximate)
         name = view_name or ("monthly_loan_sales" if exposure_basis == "limit"
                              else f"monthly_loan_sales_{exposure_basis}")
         df.createOrReplaceTempView(name)

@@ -136,26 +136,33 @@ def exposure_reconciliation(loans: DataFrame, report: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the report exactly as the chain of left joins reads.
+# Reference SQL (DuckDB): the report by how many ways lead from a loan to a borrower.
+
+LOAN_PATHS_SQL = """owners AS (
+  SELECT account_id, m.* FROM tbl_account LEFT JOIN tbl_customer m USING (customer_id)),
+loan_paths AS (
+  SELECT b.loan_id, o.account_id, o.customer_id, o.customer_state_cd, o.customer_industry, count(*) AS ways
+  FROM tbl_account_loan b LEFT JOIN owners o USING (account_id) GROUP BY ALL
+  UNION ALL
+  SELECT DISTINCT loan_id, NULL, NULL, NULL, NULL, 1 FROM tbl_loan
+  WHERE loan_id NOT IN (SELECT loan_id FROM tbl_account_loan))"""
+
 
 def _report_sql(loan_table: str) -> str:
     return f"""
-SELECT CAST(date_trunc('month', l.origination_date) AS DATE) AS origination_month,
-       c.customer_state_cd AS us_region, c.customer_industry AS industry, l.loan_product,
-       count(DISTINCT l.loan_id) AS loan_count,
-       CAST(sum(l.exposure_amount) AS DECIMAL(25,2)) AS total_exposure,
-       CAST(sum(l.exposure_amount) AS DOUBLE) / nullif(count(l.exposure_amount), 0) AS avg_exposure,
-       count(DISTINCT c.customer_id) AS unique_customers,
-       max(l.batch_date) AS batch_date,
+WITH credited AS (
+  SELECT p.*, x.origination_date, x.loan_product, x.exposure_amount, x.batch_date FROM loan_paths p JOIN {loan_table} x USING (loan_id))
+SELECT CAST(date_trunc('month', origination_date) AS DATE) AS origination_month, customer_state_cd AS us_region,
+       customer_industry AS industry, loan_product, count(DISTINCT loan_id) AS loan_count,
+       CAST(sum(ways * exposure_amount) AS DECIMAL(25,2)) AS total_exposure,
+       CAST(sum(ways * exposure_amount) AS DOUBLE) / sum(ways) FILTER (exposure_amount IS NOT NULL) AS avg_exposure,
+       count(DISTINCT customer_id) AS unique_customers, max(batch_date) AS batch_date,
        TIMESTAMP '2026-01-01 00:00:00' AS ingestion_ts
-FROM {loan_table} l
-LEFT JOIN tbl_account_loan al ON l.loan_id = al.loan_id
-LEFT JOIN tbl_account a ON al.account_id = a.account_id
-LEFT JOIN tbl_customer c ON a.customer_id = c.customer_id
-GROUP BY ALL"""
+FROM credited GROUP BY ALL"""
 
 
 REPORT_CTES = f"""{curated.CURATED_CTES},
+{LOAN_PATHS_SQL},
 monthly_loan_sales AS ({_report_sql('tbl_loan')}),
 monthly_loan_sales_utilized AS ({_report_sql('tbl_loan_utilized')})"""
 
@@ -164,13 +171,9 @@ MONTHLY_LOAN_SALES_UTILIZED_SQL = f"WITH {REPORT_CTES} SELECT * FROM monthly_loa
 
 CUSTOMER_EXPOSURE_ROLLUP_SQL = f"""WITH {REPORT_CTES},
 per_customer AS (
-  SELECT c.customer_id, count(DISTINCT l.loan_id) AS loan_count, count(DISTINCT a.account_id) AS account_count,
-         CAST(sum(l.exposure_amount) AS DECIMAL(25,2)) AS total_exposure
-  FROM tbl_loan l
-  LEFT JOIN tbl_account_loan al ON l.loan_id = al.loan_id
-  LEFT JOIN tbl_account a ON al.account_id = a.account_id
-  LEFT JOIN tbl_customer c ON a.customer_id = c.customer_id
-  GROUP BY c.customer_id)
+  SELECT customer_id, count(DISTINCT loan_id) AS loan_count, count(DISTINCT account_id) AS account_count,
+         CAST(sum(ways * exposure_amount) AS DECIMAL(25,2)) AS total_exposure
+  FROM loan_paths JOIN tbl_loan USING (loan_id) GROUP BY customer_id)
 SELECT *, CAST(total_exposure AS DOUBLE) / CAST((SELECT sum(total_exposure) FROM per_customer) AS DOUBLE) AS portfolio_share
 FROM per_customer"""
 

@@ -100,9 +100,12 @@ def load_loan_batches(conformed: DataFrame, previous: DataFrame | None,
     ``previous`` is the stored table (None on a first load). Batches not newer
     than the stored high-water mark are skipped, so a replay changes nothing.
     """
-    rows = conformed.where(F.col("loan_id").isNotNull())
-    fresh = high_water_filter(rows, previous, "delivery_date")
-    winners = latest_per_key(fresh, ["loan_id"], list(RECORD_ORDER), columns)
+    return apply_loan_batches(high_water_filter(conformed, previous, "delivery_date"), previous, columns)
+
+
+def apply_loan_batches(fresh: DataFrame, previous: DataFrame | None, columns: list[str]) -> DataFrame:
+    """Next state of a structured loan table after the given new records."""
+    winners = latest_per_key(fresh.where(F.col("loan_id").isNotNull()), ["loan_id"], list(RECORD_ORDER), columns)
     return replace_by_key(previous, winners.select(*columns), ["loan_id"])
 
 

@@ -345,14 +345,9 @@ SELECT account_id, 'no_current_loan' AS issue FROM tbl_account WHERE account_id
 UNION ALL
 SELECT account_id, 'not_derived' FROM n WHERE account_id NOT IN (SELECT account_id FROM tbl_account)"""
 
-LOAN_LINEAGE_CHECK_SQL = f"""WITH {_C},
-j AS (SELECT l.loan_id, a.account_id, c.customer_id FROM tbl_loan l
-      LEFT JOIN tbl_account_loan al ON l.loan_id = al.loan_id
-      LEFT JOIN tbl_account a ON al.account_id = a.account_id
-      LEFT JOIN tbl_customer c ON a.customer_id = c.customer_id),
-g AS (SELECT loan_id, bool_or(account_id IS NOT NULL) AS has_a, bool_or(customer_id IS NOT NULL) AS has_c
-      FROM j GROUP BY loan_id)
-SELECT loan_id, CASE WHEN NOT has_a THEN 'account' ELSE 'customer' END AS broken_link FROM g WHERE NOT has_c"""
+LOAN_LINEAGE_CHECK_SQL = f"""WITH {_C}, {report.LOAN_PATHS_SQL}
+SELECT loan_id, if(count(account_id) = 0, 'account', 'customer') AS broken_link
+FROM loan_paths WHERE loan_id IN (SELECT loan_id FROM tbl_loan) GROUP BY loan_id HAVING count(customer_id) = 0"""
 
 ACCOUNT_OWNER_CONFLICTS_SQL = f"""WITH {_C}, u AS {_UNION_SQL},
 p AS (SELECT DISTINCT account_id, customer_id FROM u WHERE account_id IS NOT NULL AND customer_id IS NOT NULL)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loanmart import schemas
 
@@ -17,27 +18,10 @@ def table_path(landing_dir: str, name: str) -> str:
     return f"{landing_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer scan splits than the session has cores.
-
-    A small file with one row group is one scan task, which would leave every
-    other core idle while it is parsed. An input with that few splits is by
-    construction small (under ``cores x spark.sql.files.maxPartitionBytes``),
-    so a round-robin exchange is cheap; a large input is split by the scan
-    itself and passes through untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
     """A delivered feed table, read with its declared schema (no inference)."""
     spec = schemas.FEEDS[feed]
-    return spread_small_input(spark.read.schema(spec.schema).parquet(table_path(landing_dir, feed)))
+    return spark.read.schema(spec.schema).parquet(table_path(landing_dir, feed))
 
 
 def read_lookup(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
@@ -53,8 +37,9 @@ def read_delivered_csv(spark: SparkSession, folder: str, feed: str,
     The header is checked against the declared column names
     (``enforceSchema=False``) so a reordered header fails instead of binding
     columns by position. White space is kept, since trimming is part of
-    conforming. ``source_file`` is the file path; delivery and landing
-    columns are not part of a CSV file and come back null.
+    conforming. The delivery date is the ``yyyy-mm-dd`` folder the file lies in,
+    ``landed_at`` the time it was written, and ``line_no`` counts its records
+    from 2, as line 1 is the header.
     """
     spec = schemas.FEEDS[feed]
     text_schema = ", ".join(f"{c} string" for c in spec.value_columns)
@@ -67,10 +52,18 @@ def read_delivered_csv(spark: SparkSession, folder: str, feed: str,
           .option("pathGlobFilter", path_glob)
           .option("recursiveFileLookup", True)
           .csv(folder))
-    return df.select(
+    # A multi-line file is read by one task, in order, so these numbers rise along it.
+    numbered = df.select(
         *spec.value_columns,
         F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.lit(None).cast("date").alias("delivery_date"),
-        F.lit(None).cast("timestamp").alias("landed_at"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("__place"))
+    in_file = Window.partitionBy("source_file").orderBy("__place")
+    return numbered.select(
+        *spec.value_columns,
+        "source_file",
+        (F.row_number().over(in_file) + 1).alias("line_no"),
+        F.to_date(F.nullif(F.regexp_extract("source_file", "/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), F.lit("")))
+        .alias("delivery_date"),
+        "landed_at",
     )

@@ -49,12 +49,16 @@ class TableStore:
         """Every commit row so far (empty before the first commit)."""
         try:
             return self.spark.read.schema(COMMIT_LOG).parquet(self.log_dir)
-        except AnalysisException:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_LOG)
 
     def _log_entries(self) -> list:
+        """The newest entry of each table, and this store's own later ones."""
         if self._entries is None:
-            self._entries = [tuple(r) for r in self.log().collect()]
+            newest = F.max_by(F.struct(*COMMIT_LOG.names), "version").alias("entry")
+            self._entries = [tuple(r.entry) for r in self.log().groupBy("table_name").agg(newest).collect()]
         return self._entries
 
     def _latest(self, name: str):

@@ -8,7 +8,7 @@ schema and hands every micro-batch to a ``foreachBatch`` handler:
   not depend on arrival order and equals the batch load. The state is kept
   merge-on-read: a micro-batch appends only its own winners (work in
   proportion to the batch, not to the table), every few batches the log is
-  compacted into a committed snapshot, and readers take the newest row per
+  and at the end of a run compacted into the committed table, and readers take the newest row per
   key over the snapshot and the log since;
 * audits and alerts are written per micro-batch into a folder named by the
   batch id, overwritten if the batch is replayed.
@@ -67,7 +67,8 @@ class NewestWinsState:
                  columns: list[str], compact_every: int = 8):
         self.spark = spark
         self.store = TableStore(spark, root)
-        self.table, self.key = table, key
+        self.table, self.key, self.columns = table, key, columns
+        self.last_batch: int | None = None
         self.carried = [c for c in columns if c != key] + [c for c in ORDER if c not in columns]
         self.log_dir = f"{root}/_stream_log/{table}"
         self.compact_every = compact_every
@@ -90,7 +91,7 @@ class NewestWinsState:
         return log.where(cond).drop("batch")
 
     def _state(self, through: int | None = None) -> DataFrame | None:
-        parts = [p for p in (self.store.read(self.table), self._log(self._compacted_through(), through))
+        parts = [p for p in (self.store.read(f"{self.table}_state"), self._log(self._compacted_through(), through))
                  if p is not None]
         if not parts:
             return None
@@ -100,15 +101,26 @@ class NewestWinsState:
     def append(self, batch_id: int, incoming: DataFrame) -> None:
         (self._newest(incoming).write.mode("overwrite")
          .parquet(f"{self.log_dir}/batch={batch_id}"))
+        self.last_batch = batch_id
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
     def compact(self, through: int) -> None:
+        """Commit the table as it stands after a batch, with the state that later batches build on."""
         state = self._state(through)
         if state is None:
             return
-        marker = self.spark.createDataFrame([(through,)], "through_batch long")
-        self.store.commit({self.table: state, f"{self.table}_compacted": marker}, mark_column=None)
+        paths = {f"{self.table}_state": self.store.write_data(f"{self.table}_state", state, None)}
+        table = self.spark.read.parquet(paths[f"{self.table}_state"]).select(*self.columns)
+        paths[self.table] = self.store.write_data(self.table, table)
+        paths[f"{self.table}_compacted"] = self.store.write_data(
+            f"{self.table}_compacted", self.spark.createDataFrame([(through,)], "through_batch long"), None)
+        self.store.publish(paths)
+
+    def finish(self) -> None:
+        """Commit what the run's last batches added, so readers of the store see the whole table."""
+        if self.last_batch is not None and self._compacted_through() < self.last_batch:
+            self.compact(self.last_batch)
 
     def current(self) -> DataFrame | None:
         return self._state()
@@ -130,6 +142,7 @@ def run_loan_upsert_stream(spark: SparkSession, folder: str, feed: str, root: st
     state = NewestWinsState(spark, root, table, "loan_id", columns, compact_every)
     _run(read_feed_stream(spark, folder, feed, max_files_per_trigger),
          _upsert_handler(state, conform), f"{root}/_checkpoints/{table}")
+    state.finish()
 
 
 def run_customer_upsert_stream(spark: SparkSession, folder: str, root: str,
@@ -150,6 +163,7 @@ def run_customer_upsert_stream(spark: SparkSession, folder: str, root: str,
                             compact_every)
     _run(read_feed_stream(spark, folder, "customer_feed", max_files_per_trigger),
          _upsert_handler(state, prepare), f"{root}/_checkpoints/tbl_customer")
+    state.finish()
 
 
 def _batch_folder(root: str, name: str, batch_id: int) -> str:
