@@ -345,7 +345,7 @@ SELECT account_id, 'no_current_loan' AS issue FROM tbl_account WHERE account_id
 UNION ALL
 SELECT account_id, 'not_derived' FROM n WHERE account_id NOT IN (SELECT account_id FROM tbl_account)"""
 
-LOAN_LINEAGE_CHECK_SQL = f"""WITH {_C}, {report.LOAN_PATHS_SQL}
+LOAN_LINEAGE_CHECK_SQL = f"""WITH {_C}
 SELECT loan_id, if(count(account_id) = 0, 'account', 'customer') AS broken_link
 FROM loan_paths WHERE loan_id IN (SELECT loan_id FROM tbl_loan) GROUP BY loan_id HAVING count(customer_id) = 0"""
 
