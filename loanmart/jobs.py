@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanmart import schemas
 from loanmart.operators import latest_per_key
-from loanmart.plans import curated, daily, history, landing, report, violations
+from loanmart.plans import curated, daily, history, landing, portfolio, report, violations
 from loanmart.plans.mart import LoanMart
 from loanmart.session import new_run_folder
 
@@ -416,3 +416,45 @@ def customer_exposure_top(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 20 borrowers with the largest exposure and their portfolio share."""
     rollup = report.customer_exposure_rollup(*_mart(spark, landing_dir).report_inputs())
     return report.top_customers_by_exposure(rollup, 20)
+
+
+# -- the book over time ---------------------------------------------------------------
+def double_counted_loans(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loans held under several spellings of their id, and the exposure counted too often."""
+    m = _mart(spark, landing_dir)
+    spellings = portfolio.loan_spellings(m.structured_loans())
+    m.store.commit({"loan_id_spellings": portfolio.current_ids(spellings)}, mark_column=None)
+    return spellings.where(F.size("loan_ids") > 1)
+
+
+def exposure_roll_forward(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How exposure moved each month, from opening to closing balance, per source system."""
+    m = _mart(spark, landing_dir)
+    deliveries = m.feed("term_loan_feed").select("delivery_date").unionByName(
+        m.feed("facility_feed").select("delivery_date"))
+    return portfolio.exposure_roll_forward(history.loan_history(m.loan_versions()), deliveries)
+
+
+def term_loan_repayment_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Repayments of the whole term-loan book per month until the last loan matures."""
+    return portfolio.repayment_forecast(_mart(spark, landing_dir).sys_a())
+
+
+def loan_borrower_at_booking(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each loan with its borrower as known on the day it was booked."""
+    m = _mart(spark, landing_dir)
+    versions = m.loan_versions()
+    return portfolio.borrower_at_booking(history.loan_history(versions), history.account_owner_history(versions),
+                                         history.customer_history(m.customer_records()))
+
+
+def id_format_detection(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The id format each loan table follows, and how many ids break it."""
+    m = _mart(spark, landing_dir)
+    return portfolio.id_formats("sys_a_loan_trans", m.sys_a()).unionByName(
+        portfolio.id_formats("sys_b_loan_trans", m.sys_b()))
+
+
+def report_restatement(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How deliveries between 2025-06-30 and 2025-12-31 restated the monthly report."""
+    return daily.restated_report(spark, landing_dir, new_run_folder(spark, "reports"), AS_OF, LATER)

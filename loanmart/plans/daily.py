@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from loanmart import schemas
 from loanmart.operators import checks
-from loanmart.plans import curated, report, structured
+from loanmart.plans import curated, portfolio, report, structured
 from loanmart.plans.mart import LoanMart
 from loanmart.sources.export import export_layers
 from loanmart.sources.store import TableStore
@@ -142,6 +142,29 @@ def daily_run(mart: LoanMart, enforce_gates: bool = True) -> DataFrame:
     return mart.spark.createDataFrame(log, RUN_LOG)
 
 
+def keep_report(spark: SparkSession, landing_dir: str, reports: TableStore, day: dt.date,
+                publish: bool = False) -> DataFrame:
+    """Store the monthly report as of the run of ``day`` under its own dated name.
+
+    Any session reads it with ``reports.read("monthly_loan_sales_<day>")``. With
+    ``publish`` it also becomes ``monthly_loan_sales``, if both gates are open.
+    """
+    mart = LoanMart(spark, landing_dir, through=day)
+    name = f"monthly_loan_sales_{day:%Y_%m_%d}"
+    kept = reports.commit({name: mart.monthly_loan_sales()}, mark_column=None)[name]
+    if publish and all(mart.gate(layer).first()["open"] for layer in ("structured", "curated")):
+        reports.commit({"monthly_loan_sales": kept}, mark_column=None)
+    mart.release()
+    return kept
+
+
+def restated_report(spark: SparkSession, landing_dir: str, root: str, old: dt.date, new: dt.date) -> DataFrame:
+    """Keep the monthly reports of two days under ``root``, publish the newer, and compare them."""
+    reports = TableStore(spark, root)
+    return portfolio.restatement(keep_report(spark, landing_dir, reports, old),
+                                 keep_report(spark, landing_dir, reports, new, publish=True))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): rows of each exported relation.
 

@@ -12,7 +12,7 @@ merged into their previous version.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -39,6 +39,8 @@ class RunParams:
     report_ts: dt.datetime = dt.datetime(2026, 1, 1, 0, 0, 0)
     #: Country whose customers must carry a state.
     home_country: str = "NR"
+    #: Digits of loan, account and customer ids, one number or one per column.
+    id_digits: int | Mapping[str, int] = quality.ID_DIGITS
 
 
 class LoanMart:
@@ -259,7 +261,7 @@ class LoanMart:
     def structured_dq_report(self) -> DataFrame:
         """The 43 structured checks, graded and stored as the check report table."""
         return self._build("dq_report_structured", lambda _prev: {
-            "dq_report_structured": quality.structured_report(self.structured_tables())})
+            "dq_report_structured": quality.structured_report(self.structured_tables(), self.params.id_digits)})
 
     def curated_dq_report(self) -> DataFrame:
         """The 48 curated checks, graded and stored as the check report table."""

@@ -8,6 +8,7 @@ failing error closes the layer's gate, a warning does not.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,22 @@ from pyspark.sql import functions as F
 from loanmart.operators import checks as ck
 from loanmart.plans import report as report_plan
 
-#: Id formats, whole value, case-sensitive.
-TERM_LOAN_ID = r"^L-A-[0-9]{12}\z"
-FACILITY_ID = r"^F-B-[0-9]{12}\z"
-ACCOUNT_ID = r"^ACC-[0-9]{12}\z"
-CUSTOMER_ID = r"^CUST-[0-9]{12}\z"
+#: What the ids of each structured loan table start with; digits follow.
+ID_PREFIXES = {
+    "sys_a_loan_trans": {"loan_id": "L-A-", "account_id": "ACC-", "customer_id": "CUST-"},
+    "sys_b_loan_trans": {"loan_id": "F-B-", "account_id": "ACC-", "customer_id": "CUST-"},
+}
+ID_DIGITS = 12
+
+
+def id_patterns(table: str, digits: int | Mapping[str, int] = ID_DIGITS) -> dict[str, str]:
+    """The format of each id column, whole value and case-sensitive.
+
+    ``digits`` is one number for all columns, or one per column (others keep ID_DIGITS).
+    """
+    count = (lambda c: digits) if isinstance(digits, int) else (lambda c: digits.get(c, ID_DIGITS))
+    return {c: rf"^{prefix}[0-9]{{{count(c)}}}\z" for c, prefix in ID_PREFIXES[table].items()}
+
 
 #: Accepted values.
 TERM_PRODUCTS = ("TERM_LOAN",)
@@ -54,16 +66,15 @@ def product_rule(column: str):
            ((_c("loan_product") == "REVOLVER") & _c(column).isNull())
 
 
-def structured_suite() -> dict[str, list[ck.Check]]:
+def structured_suite(id_digits: int | Mapping[str, int] = ID_DIGITS) -> dict[str, list[ck.Check]]:
+    """Structured checks; ``id_digits`` as in :func:`id_patterns`."""
     term_cols = ["loan_id", "account_id", "customer_id", "origination_date", "loan_product",
                  "loan_amount", "interest_rate", "term_months", "batch_date", "ingestion_ts"]
     sys_a = [ck.not_null(c) for c in term_cols] + [
         ck.unique("loan_id"),
         ck.accepted_values("loan_product", TERM_PRODUCTS),
         ck.accepted_values("term_months", TERMS),
-        _pattern("loan_id", TERM_LOAN_ID),
-        _pattern("account_id", ACCOUNT_ID),
-        _pattern("customer_id", CUSTOMER_ID),
+        *(_pattern(c, p) for c, p in id_patterns("sys_a_loan_trans", id_digits).items()),
         _not_future(),
         _positive("loan_amount"),
         ck.expression("interest_rate", lambda: _c("interest_rate").between(RATE_MIN, RATE_MAX)),
@@ -73,9 +84,7 @@ def structured_suite() -> dict[str, list[ck.Check]]:
     sys_b = [ck.not_null(c) for c in fac_cols] + [
         ck.unique("loan_id"),
         ck.accepted_values("loan_product", FACILITY_PRODUCTS),
-        _pattern("loan_id", FACILITY_ID),
-        _pattern("account_id", ACCOUNT_ID),
-        _pattern("customer_id", CUSTOMER_ID),
+        *(_pattern(c, p) for c, p in id_patterns("sys_b_loan_trans", id_digits).items()),
         _not_future(),
         _positive("loan_amount"),
         ck.expression("term_months", lambda: _c("term_months").isNull()),
@@ -131,8 +140,8 @@ def curated_suite(exposure_basis: str = "limit") -> dict[str, list[ck.Check]]:
             "tbl_account_loan": bridge, "monthly_loan_sales": report}
 
 
-def structured_report(tables: dict[str, DataFrame]) -> DataFrame:
-    return ck.run_checks(tables, structured_suite())
+def structured_report(tables: dict[str, DataFrame], id_digits: int | Mapping[str, int] = ID_DIGITS) -> DataFrame:
+    return ck.run_checks(tables, structured_suite(id_digits))
 
 
 def curated_report(tables: dict[str, DataFrame], exposure_basis: str = "limit") -> DataFrame:

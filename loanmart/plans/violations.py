@@ -6,6 +6,8 @@ offending rows (or values) so they can be fixed at the source.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +34,16 @@ def accepted_values_violations(term: DataFrame, facility: DataFrame) -> DataFram
             .unionByName(bad(facility, "sys_b_loan_trans", "loan_product", quality.FACILITY_PRODUCTS)))
 
 
-def id_format_violations(term: DataFrame, facility: DataFrame) -> DataFrame:
+def id_format_violations(term: DataFrame, facility: DataFrame,
+                         id_digits: int | Mapping[str, int] = quality.ID_DIGITS) -> DataFrame:
     """Loan, account and customer ids breaking their format (nulls pass)."""
-    def bad(df, table, loan_pattern):
-        patterns = {"loan_id": loan_pattern, "account_id": quality.ACCOUNT_ID,
-                    "customer_id": quality.CUSTOMER_ID}
+    def bad(df, table):
         entries = [F.when(F.col(c).isNotNull() & ~F.col(c).rlike(p),
                           F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")))
-                   for c, p in patterns.items()]
+                   for c, p in quality.id_patterns(table, id_digits).items()]
         return df.select(F.lit(table).alias("table_name"), "loan_id",
                          F.inline(F.array_compact(F.array(*entries))))
-    return (bad(term, "sys_a_loan_trans", quality.TERM_LOAN_ID)
-            .unionByName(bad(facility, "sys_b_loan_trans", quality.FACILITY_ID)))
+    return bad(term, "sys_a_loan_trans").unionByName(bad(facility, "sys_b_loan_trans"))
 
 
 def loan_value_rule_violations(term: DataFrame) -> DataFrame:
