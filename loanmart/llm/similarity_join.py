@@ -35,7 +35,7 @@ from loanmart.llm.words import mixed, shingle_hashes, text_bytes, text_slices, w
 #: much as so many enumerated subsets.
 LIST_COST = 8
 #: Largest size in a class of heavy sets, in relation to the smallest.
-CLASS_RATIO = 1.5
+CLASS_RATIO = 2
 #: Share of spare blocks, which lets each set leave out its emptiest ones.
 SPARE = 0.15
 #: Members of a hub that one task compares with as many others.
@@ -52,9 +52,10 @@ def subset_sizes(n: int, threshold: float) -> dict[int, int]:
             for m in range(ceil(threshold * n - EPSILON), floor(n / threshold + EPSILON) + 1)}
 
 
-def most_differences(largest: int, threshold: float) -> int:
-    """Shingles in only one of two linked sets, of up to ``largest`` each, at most."""
-    return floor((1 - threshold) / (1 + threshold) * 2 * largest + EPSILON)
+def most_differences(n: int, largest: int, threshold: float) -> int:
+    """Shingles in only one of two linked sets at most: one of ``n``, its partner of up to ``largest``."""
+    partner = min(largest, floor(n / threshold + EPSILON))
+    return floor((1 - threshold) / (1 + threshold) * (n + partner) + EPSILON)
 
 
 @cache
@@ -62,7 +63,7 @@ def light_boundary(threshold: float) -> int:
     """The smallest size for which inverted lists cost less than subsets."""
     n = 1
     while sum(comb(n, c) for c in set(subset_sizes(n, threshold).values()) if c <= n) \
-            <= LIST_COST * (most_differences(n, threshold) + 1):
+            <= LIST_COST * (most_differences(n, n, threshold) + 1):
         n += 1
     return n
 
@@ -86,9 +87,12 @@ def _subset_entries(shingles: np.ndarray, threshold: float) -> list[np.ndarray]:
 
 
 def _block_entries(shingles: np.ndarray, smallest: int, largest: int, threshold: float) -> np.ndarray:
-    """The fullest blocks of a set: one more than linked sets of the class can differ in."""
-    needed = most_differences(largest, threshold) + 1
-    blocks = needed + ceil(SPARE * needed)
+    """The fullest blocks of a set: one more than it and a linked set of the class can differ in.
+
+    Both rank the blocks they agree in alike, and fewer others can stand before the first of these.
+    """
+    needed = most_differences(len(shingles), largest, threshold) + 1
+    blocks = ceil((1 + SPARE) * (most_differences(largest, largest, threshold) + 1))
     block = (shingles >> np.uint64(20)) % np.uint64(blocks)
     order = np.argsort(block, kind="stable")
     filled, first, count = np.unique(block[order], return_index=True, return_counts=True)
