@@ -155,6 +155,7 @@ def reshard(docs: DataFrame, shards: int, text: str = "text") -> DataFrame:
     by about one document at most. Slots count a shard's rows from 0 without
     gaps. A new shard that is an old file as it stands is read from that file;
     all others are written. Null texts, repeated rows and an empty table are fine.
+    Earlier columns named ``shard`` or ``slot`` are replaced.
     """
     place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
     rows = stored(docs.select(
@@ -168,11 +169,12 @@ def reshard(docs: DataFrame, shards: int, text: str = "text") -> DataFrame:
     plan = docs.sparkSession.createDataFrame(
         [(*t, t[0] in whole_files) for t in transfers],
         "_file string, _first long, _end long, shard int, _slot long, _as_is boolean")
+    own = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     placed = (
-        docs.select("*", *place).join(F.broadcast(plan), "_file")
+        docs.select(*own, *place).join(F.broadcast(plan), "_file")
         .where("_row >= _first and _row < _end")
         .withColumn("slot", F.col("_slot") + F.col("_row") - F.col("_first")))
-    columns = [*docs.columns, "slot", "shard"]
+    columns = [*own, "slot", "shard"]
     folder = new_run_folder(docs.sparkSession, "shards")
     placed.where("not _as_is").select(columns).write.partitionBy("shard").parquet(folder)
     written = docs.sparkSession.read.schema(placed.select(columns).schema).parquet(folder)
