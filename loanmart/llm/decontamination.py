@@ -1,13 +1,17 @@
 """Search for test items inside training documents.
 
-Rare word runs of the test items (seeds) point to the passages that may hold a
-copy; a Smith-Waterman alignment of item and passage then scores it, so copies
-with replaced, added or missing words are found too.
+Pairs of neighbouring words of the test items point to the passages that may hold
+a copy; a Smith-Waterman alignment of item and passage then scores it, so copies
+with replaced, added or missing words are found too. An edit breaks only a few
+pairs. How many a copy keeps at least follows from the score it has to reach, so
+the passages looked at include every such copy.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +19,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanmart.llm.tables import stored
-from loanmart.llm.words import shingle_hashes, text_bytes, text_slices, word_hashes
+from loanmart.llm.words import mixed, text_bytes, text_slices, word_hashes
 
-SEED_WORDS = 4
-#: Of so many runs in a row, an item's rarest becomes a seed; common ones never crowd it out.
-SEED_STRIDE = 3
+#: Items of fewer words only count where they stand unedited.
+EDITED_WORDS = 4
+#: Passages are told apart by their first word, in steps of so many words.
+STEP = 16
 #: Words of test items that one pass over the documents looks for; more items take more passes.
 WORDS_A_PASS = 2_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -39,78 +44,129 @@ def alignment_score(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-class _Runs:
-    """Finds known word runs among many: a bit table rules out most, a sorted list decides."""
+class _Search(NamedTuple):
+    """How to find all copies of an item that reach a score."""
 
-    def __init__(self, runs: np.ndarray):
-        self.runs = np.unique(runs)
+    least: float  # the score
+    apart: int    # 1: look for pairs of neighbouring words, 0: for single words
+    seeds: int    # of any so many pairs or words, each copy keeps one
+    kept: int     # pairs or words that each copy keeps
+    added: int    # words that a copy can have besides the item's
+
+
+def _search(n: int, least: float) -> _Search:
+    """The search for an item of ``n`` words.
+
+    Against a full score, an edited word inside costs 3 and breaks two pairs; a
+    word missing at an end costs 2 and two words added between neighbours cost 2,
+    and both break one. So at most two pairs break for each 3 that are lost.
+    """
+    least = least if n >= EDITED_WORDS else 1.0
+    lost = 2 * n * (1 - least) + 1e-9
+    broken = int(lost * 2 / 3)
+    if broken < n - 1:
+        return _Search(least, 1, broken + 1, n - 1 - broken, int(lost))
+    kept = max(1, math.ceil(n * least - 1e-9))
+    return _Search(least, 0, n - kept + 1, kept, int(lost))
+
+
+def _pairs(words: np.ndarray, apart: int) -> np.ndarray:
+    """Hash of each word with the one ``apart`` places on."""
+    return mixed(words[:max(0, len(words) - apart)] * np.uint64(3) + words[apart:])
+
+
+class _Pairs:
+    """Finds known pairs among many words: a bit table rules out most, a sorted list decides.
+
+    Two words count as neighbours also with another one between them.
+    """
+
+    def __init__(self, pairs: np.ndarray, single: bool):
+        self.pairs, self.distances = pairs, (0, 1, 2) if single else (1, 2)
         self.bits = np.zeros(1 << 22, bool)
-        self.bits[self.runs >> np.uint64(42)] = True
+        self.bits[pairs >> np.uint64(42)] = True
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of known runs."""
-        maybe = np.flatnonzero(self.bits[hashes >> np.uint64(42)])
-        at = np.minimum(np.searchsorted(self.runs, hashes[maybe]), len(self.runs) - 1)
-        return maybe[self.runs[at] == hashes[maybe]]
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of known pairs in order, and which pair stands there."""
+        places, found = [], []
+        for apart in self.distances:
+            hashes = _pairs(words, apart)
+            maybe = np.flatnonzero(self.bits[hashes >> np.uint64(42)])
+            at = np.minimum(np.searchsorted(self.pairs, hashes[maybe]), len(self.pairs) - 1)
+            known = self.pairs[at] == hashes[maybe]
+            places.append(maybe[known])
+            found.append(at[known])
+        order = np.argsort(np.concatenate(places), kind="stable")
+        return np.concatenate(places)[order], np.concatenate(found)[order]
 
 
-def _runs_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    words, counts = word_hashes(*text_bytes(texts), fold=True)
-    return words, counts, *shingle_hashes(words, counts, SEED_WORDS)
+def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return word_hashes(*text_bytes(texts), fold=True)
 
 
-def _count_runs(docs: DataFrame, known: np.ndarray) -> dict[int, int]:
-    """In how many documents each run of the test items occurs."""
+def _count_pairs(docs: DataFrame, known: np.ndarray, single: bool) -> np.ndarray:
+    """How often each pair of the test items occurs in the documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _Runs(known)
+        table, total = _Pairs(known, single), np.zeros(len(known), np.int64)
         for whole in batches:
             for batch in text_slices(whole, "text"):
-                _, _, hashes, runs = _runs_of(batch.column("text"))
-                at = table.find(hashes)
-                doc = np.searchsorted(np.cumsum(runs), at, "right").astype(np.uint64)
-                once = np.unique(np.stack([doc, hashes[at]]), axis=1)[1] if len(at) else hashes[:0]
-                yield pa.RecordBatch.from_arrays([pa.array(once.view(np.int64))], ["run"])
+                total += np.bincount(table.find(_words_of(batch.column("text"))[0])[1], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
 
-    found = docs.select("text").mapInArrow(run, "run long").groupBy("run").count()
-    return {r[0] & 0xFFFFFFFFFFFFFFFF: r[1] for r in found.collect()}
+    frequency = np.zeros(len(known), np.int64)
+    for pair, n in docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        frequency[pair] = n
+    return frequency
 
 
 def _items_in(docs: DataFrame, items: list[Row], least: float) -> DataFrame:
-    words, counts, hashes, runs = _runs_of(pa.array([r.text for r in items], pa.string()))
-    frequency = _count_runs(docs, hashes)
-    ids = [r.item for r in items]
-    seeds, item_words = {}, np.split(words, np.cumsum(counts)[:-1])
-    for k, own in enumerate(np.split(hashes, np.cumsum(runs)[:-1])):
-        for first in range(0, len(own), SEED_STRIDE):
-            place = min(range(first, min(first + SEED_STRIDE, len(own))), key=lambda i: frequency.get(int(own[i]), 0))
-            if int(own[place]) in frequency:
-                seeds.setdefault(int(own[place]), []).append((k, place))
+    words, counts = _words_of(pa.array([r.text for r in items], pa.string()))
+    ids, item_words = [r.item for r in items], np.split(words, np.cumsum(counts)[:-1])
+    searches = [_search(len(own), least) for own in item_words]
+    single = any(not s.apart for s in searches)
+    hashes = [_pairs(own, s.apart) for own, s in zip(item_words, searches)]
+    known = np.unique(np.concatenate(hashes))
+    item_pairs = [np.searchsorted(known, own) for own in hashes]
+    # Any choice of seeds finds all copies; the rarest lead to the fewest other passages.
+    frequency = _count_pairs(docs, known, single)
+    places = [np.argsort(frequency[own], kind="stable")[:s.seeds] for own, s in zip(item_pairs, searches)]
+    seed_pair = np.concatenate([own[at] for own, at in zip(item_pairs, places)])
+    order = np.argsort(seed_pair, kind="stable")
+    seed_item = np.repeat(np.arange(len(items)), [len(at) for at in places])[order]
+    seed_place = np.concatenate(places)[order]
+    first_seed = np.searchsorted(seed_pair[order], np.arange(len(known) + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _Runs(np.array(list(seeds) or [0], np.uint64))
+        table, near = _Pairs(known, single), np.zeros(len(known), bool)
         for whole in batches:
             for batch in text_slices(whole, "text"):
-                words, counts, hashes, runs = _runs_of(batch.column("text"))
-                run_ends, word_ends = np.cumsum(runs), np.cumsum(counts)
-                places: dict[tuple[int, int], set[int]] = {}
-                for at in table.find(hashes):
-                    doc = int(np.searchsorted(run_ends, at, "right"))
-                    offset = int(at - run_ends[doc] + runs[doc])
-                    for k, place in seeds.get(int(hashes[at]), ()):
-                        places.setdefault((doc, k), set()).add((offset - place) // 16)
-                found = []
-                for (doc, k), starts in places.items():
-                    item, own = item_words[k], words[word_ends[doc] - counts[doc]:word_ends[doc]]
-                    margin = 16 + len(item) // 4
-                    best = max((alignment_score(item, own[max(0, 16 * s - margin):16 * s + 16 + len(item) + margin]), -s)
-                               for s in starts)
-                    if best[0] >= least:
-                        found.append((doc, ids[k], best[0], max(0, -16 * best[1])))
-                doc, item, score, word = zip(*found) if found else ((), (), (), ())
+                words, counts = _words_of(batch.column("text"))
+                ends = np.cumsum(counts)
+                at, pair = table.find(words)
+                n = np.diff(first_seed)[pair]
+                seed = np.arange(int(n.sum())) + np.repeat(first_seed[pair] - np.cumsum(n) + n, n)
+                doc = np.searchsorted(ends, np.repeat(at, n), "right")
+                start = np.repeat(at, n) - (ends - counts)[doc] - seed_place[seed]
+                passages, hits = np.unique(np.stack([doc, seed_item[seed], start // STEP], axis=1), axis=0, return_counts=True)
+                best: dict[tuple[int, int], tuple[float, int, int]] = {}
+                for (doc, k, step), n in zip(passages.tolist(), hits.tolist()):
+                    item, search, begin = item_words[k], searches[k], int(ends[doc] - counts[doc])
+                    low = begin + max(0, STEP * step - search.added)
+                    high = min(int(ends[doc]), begin + STEP * (step + 1) + len(item) + search.added)
+                    inside = pair[slice(*np.searchsorted(at, (low, high)))]
+                    near[inside] = True
+                    kept = np.count_nonzero(near[item_pairs[k]])
+                    near[inside] = False
+                    if kept >= search.kept and (score := alignment_score(item, words[low:high])) >= search.least:
+                        best[doc, k] = max(best.get((doc, k), (0.0, 0, 0)), (score, n, -step))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").take(pa.array(doc, pa.int64())), pa.array(item, pa.int64()),
-                     pa.array(score, pa.float64()), pa.array(word, pa.int64())], ["doc", "item", "score", "near_word"])
+                    [batch.column("doc").take(pa.array([doc for doc, _ in best], pa.int64())),
+                     pa.array([ids[k] for _, k in best], pa.int64()),
+                     pa.array([score for score, _, _ in best.values()], pa.float64()),
+                     pa.array([max(0, -STEP * step) for _, _, step in best.values()], pa.int64())],
+                    ["doc", "item", "score", "near_word"])
 
     return docs.mapInArrow(run, "doc long, item long, score double, near_word long")
 

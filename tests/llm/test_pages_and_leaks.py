@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from loanmart.llm import decontamination, html_extraction
 
 
@@ -26,3 +28,34 @@ def test_exact_and_edited_copies_are_found(spark):
     found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()}
     assert found == {(1, 7), (2, 7)}
     assert decontamination.contaminated(docs, items.where("false")).collect() == []
+
+
+def leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.score for r in decontamination.contaminated(docs, items).collect()}
+
+
+def test_short_copy_with_two_replaced_words(spark):
+    item = [f"word{i}" for i in range(15)]
+    edited = ["other" if i in (4, 9) else w for i, w in enumerate(item)]
+    filler = " ".join(f"text{i}" for i in range(50))
+    assert leaks(spark, [f"{filler} {' '.join(edited)} {filler}"], [" ".join(item)]) == {(0, 0): 0.8}
+
+
+def test_every_copy_that_reaches_the_score_is_found(spark):
+    """Random edits of items with common words, against an alignment with each whole document."""
+    rng = np.random.default_rng(5)
+    text = lambda n: [f"w{int(x)}" for x in rng.zipf(1.3, n) % 5000]
+    items, texts = [text(int(n)) for n in rng.integers(4, 40, 40)], []
+    for k in range(200):
+        copy = []
+        for word in items[k % len(items)]:
+            edit = rng.random() / (0.05 + 0.6 * rng.random())
+            copy += [word] if edit > 1 else [[f"x{k}"], [], [word, f"y{k}"], [word, f"y{k}", f"z{k}"]][int(rng.integers(4))]
+        texts.append(text(30) + copy + text(30))
+    hashed = lambda rows: [np.array([hash(w) for w in row]) for row in rows]
+    expected = {(d, i): score for d, doc in enumerate(hashed(texts)) for i, item in enumerate(hashed(items))
+                if (score := decontamination.alignment_score(item, doc)) >= 0.5}
+    assert len(expected) > 100
+    assert leaks(spark, map(" ".join, texts), map(" ".join, items)) == expected
