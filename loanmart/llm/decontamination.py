@@ -177,8 +177,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
 
     ``score`` is the alignment's share of a perfect copy's and reaches ``least``;
     ``near_word`` is about the word where the copy starts. Words are runs without
-    white space, A-Z as a-z. Null or empty texts and items match nothing. Test
-    items are read in portions of WORDS_A_PASS words, so any number is fine.
+    white space, A-Z as a-z. Items of fewer than EDITED_WORDS words are only found
+    unedited. Null or empty texts and items match nothing. Test items are read in
+    portions of WORDS_A_PASS words, so any number is fine.
     """
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     portions: list[list[Row]] = [[]]

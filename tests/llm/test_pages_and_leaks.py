@@ -59,3 +59,9 @@ def test_every_copy_that_reaches_the_score_is_found(spark):
                 if (score := decontamination.alignment_score(item, doc)) >= 0.5}
     assert len(expected) > 100
     assert leaks(spark, map(" ".join, texts), map(" ".join, items)) == expected
+
+
+def test_very_short_items_are_found_unedited_inside_documents(spark):
+    texts = ["one two three four five", "one two other three", "two", "three two one"]
+    assert leaks(spark, texts, ["two", "two THREE", "two three four"]) == {
+        (0, 0): 1, (0, 1): 1, (0, 2): 1, (1, 0): 1, (2, 0): 1, (3, 0): 1}
