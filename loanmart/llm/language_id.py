@@ -19,8 +19,8 @@ from loanmart.llm.words import text_bytes
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Languages and windows of each that are learned from, at most; this bounds what reaches the driver.
-MOST_LANGUAGES, SAMPLE = 200, 2500
+#: Windows of each language that are learned from, at most.
+SAMPLE = 2500
 UNKNOWN = "und"
 
 #: Input symbols: 0 nothing, 1 any ASCII sign that is no letter, then the letters
@@ -76,7 +76,8 @@ def fit(texts: list[str], languages: list[str], steps: int = 600, seed: int = 7)
     """Train on labelled texts by stochastic gradient steps (Adam)."""
     names = sorted(set(languages))
     windows, text, _ = windows_of(*text_bytes(pa.array(texts, pa.string())))
-    label = np.array([names.index(x) for x in languages])[text]
+    place = {name: k for k, name in enumerate(names)}
+    label = np.array([place[x] for x in languages])[text]
     rng = np.random.default_rng(seed)
     small = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
     model = Model(names, {w: small(w, SYMBOLS, FILTERS) for w in WIDTHS},
@@ -114,7 +115,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
     None if nothing is labelled.
     """
     labelled = labelled.where(F.col(language).isNotNull() & F.col(text).rlike("\\p{L}"))
-    counts = labelled.groupBy(language).count().orderBy(F.desc("count"), language).limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy(language).count().collect()
     if not counts:
         return None
     share = F.create_map(*(F.lit(x) for row in counts for x in (row[0], SAMPLE / row[1])))
