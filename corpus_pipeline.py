@@ -16,8 +16,14 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents whose language the model recognises."""
-    found = language_id.language_of(language_id.train(docs))
+    """Keep the documents whose language the model recognises.
+
+    If no document states a language to learn from, keep those that have a letter.
+    """
+    model = language_id.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    found = language_id.language_of(model)
     return docs.withColumn("_found", found).where(
         (F.col("_found.language") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
 
