@@ -21,8 +21,8 @@ from loanmart.llm.words import IS_SPACE, shingle_hashes, text_bytes, text_slices
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 
-#: A line is page furniture when more than this share of a host's documents hold it, and at least so many.
-FURNITURE_SHARE, FURNITURE_DOCUMENTS = 0.02, 20
+#: A line is page furniture when more than so many documents of a host hold it, however many others the host has.
+FURNITURE_DOCUMENTS = 20
 #: A document is depleted when less than this share of its characters is left.
 LEAST_LEFT = 0.3
 
@@ -93,11 +93,9 @@ def quality(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str
         .mapInArrow(text_statistics, f"doc long, host string, {kinds}, lines array<struct<hash:long,size:long>>"),
         "text-statistics")
     lines = found.select("doc", "host", F.inline("lines"))
-    limits = found.groupBy("host").agg(
-        F.greatest(F.lit(FURNITURE_DOCUMENTS), F.count("*") * FURNITURE_SHARE).alias("most"))
     furniture = (
-        lines.groupBy("host", "hash").agg(F.count("*").alias("documents")).where(F.col("documents") >= FURNITURE_DOCUMENTS)
-        .join(limits, "host").where("documents > most").select("host", "hash"))
+        lines.groupBy("host", "hash").agg(F.count("*").alias("documents")).where(F.col("documents") > FURNITURE_DOCUMENTS)
+        .select("host", "hash"))
     removed = lines.join(furniture, ["host", "hash"]).groupBy("doc").agg(F.sum("size").alias("removed"))
     characters = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["size"])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
