@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanmart.llm import hard_negatives
+from loanmart.llm import hard_negatives, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -64,3 +64,52 @@ def test_ranges_leave_few_rows_to_score():
 
 def test_hard_negatives_of_empty_table(spark):
     assert hard_negatives.mine(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
+
+
+def plain_neighbours(rows, is_query, nearest=5):
+    rows = [(k, np.array(v, float)) for k, v, _ in rows if k is not None and v is not None and len(v)
+            and all(x is not None and math.isfinite(x) for x in v) and any(v)]
+    width = max(len(v) for _, v in rows)
+    ids, vectors = np.array([k for k, _ in rows]), np.array([np.pad(v.astype("f4").astype(float), (0, width - len(v))) for _, v in rows])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    out = {}
+    for k, v in zip(ids.tolist(), unit):
+        if is_query(k):
+            scores = unit @ v
+            order = [i for i in np.lexsort((ids, -np.round(scores, 9))) if ids[i] != k][:nearest]
+            out[k] = [(int(ids[i]), float(scores[i])) for i in order]
+    return out
+
+
+@pytest.mark.parametrize("kind", ["unit", "lengths", "odd"])
+def test_neighbours_found(spark, monkeypatch, kind):
+    monkeypatch.setattr(nearest, "BLOCK_BYTES", 1 << 14)
+    monkeypatch.setattr(nearest, "LIST_ROWS", 64)
+    monkeypatch.setattr(nearest, "SAMPLE_ROWS", 512)
+    rows = built_vectors(kind)
+    expected, found = plain_neighbours(rows, lambda k: k % 5 == 0), {}
+    for r in nearest.neighbours(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+        assert r.rank == len(found[r.query_id])
+    assert found.keys() == expected.keys()
+    scores = {k: dict(plain) for k, plain in expected.items()}
+    hits = sum(other in scores[k] for k, near in found.items() for other, _ in near)
+    assert hits >= 0.95 * sum(map(len, expected.values()))
+    for k, near in found.items():
+        assert all(math.isclose(score, scores[k][other], rel_tol=1e-12, abs_tol=1e-12) for other, score in near if other in scores[k])
+        assert near == sorted(near, key=lambda x: (-x[1], x[0]))
+
+
+def test_tests_drop_far_candidates_before_the_last_columns():
+    draw = np.random.default_rng(4)
+    rows = draw.normal(size=(2000, 64))
+    rows = (rows / np.linalg.norm(rows, axis=1)[:, None]).astype("f4")
+    queries = rows[:50] + draw.normal(size=(50, 64)).astype("f4") * 0.02
+    queries /= np.linalg.norm(queries, axis=1)[:, None]
+    q, row, far = nearest.candidates_left(queries, np.ascontiguousarray(rows.T), np.full(50, 0.2))
+    assert {(k, k) for k in range(50)} == set(zip(q.tolist(), row.tolist()))
+    assert np.allclose(far, ((queries[q] - rows[row])**2).sum(axis=1), atol=1e-4)
+
+
+def test_neighbours_in_empty_table(spark):
+    assert nearest.neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
