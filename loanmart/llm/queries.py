@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm import (bpe, decontamination, html_extraction, language_id, line_dedup, line_frequency,
-                          personal_data, resharding, secret_scan, similarity_join)
+from loanmart.llm import (bpe, decontamination, html_extraction, language_id, line_dedup, line_frequency, nearest,
+                          personal_data, resharding, secret_scan, similarity_join, target_sampling)
 
 SHARDS = 40
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -88,3 +88,13 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, with weak candidates where their counterparts stand nearby."""
     found = secret_scan.scan(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    return nearest.neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    return target_sampling.draw(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
