@@ -152,8 +152,11 @@ def _best(queries: DataFrame, packed: DataFrame, last: int, same_label: bool, mo
         return everywhere.join(packed, "bucket").select("queries", "dtype", "ids", "labels", "vectors", "lists").mapInArrow(
             _search(same_label, most), "query long, positive long, id long, score long")
 
-    if last > 1:  # the first bucket's results say what rows of the others must reach
-        reached = found(queries, 0, 1).groupBy("query", "positive").agg(
+    if last > 1:
+        # The best rows of the first buckets say what rows of the others must reach. With as many
+        # buckets as the root of their number, both searches return about equally few rows.
+        first = best_rows(found(queries, 0, round(last**0.5)), ["query", "positive"], most)
+        reached = first.groupBy("query", "positive").agg(
             F.count("*").alias("n"), F.min("score").alias("reached")).where(F.col("n") >= most).drop("n")
         queries = queries.join(reached, ["query", "positive"], "left").withColumn(
             "low", F.greatest("low", F.col("reached").cast("double"))).drop("reached")
