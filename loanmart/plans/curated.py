@@ -95,14 +95,17 @@ def accounts_from_versions(versions: DataFrame, mode: str = "upsert") -> DataFra
 
 
 def touched_versions(before: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Loan versions that decide the owners of accounts named by new day rows.
+    """Loan versions that decide the owners of accounts whose loans the new day rows change.
 
     ``before`` holds both structured tables as they stood before the new rows.
-    Other accounts keep their owner, so their loans aren't needed.
+    An account is touched if a new row names it, or if a new row's loan was
+    stored under it: a loan that moves away leaves its old account to the owner
+    of the remaining loans. Other accounts keep their owner.
     """
     columns = ["source_system", "loan_id", "account_id", "customer_id", "origination_date", "batch_date",
                "ingestion_ts"]
-    accounts = new_rows.select("account_id").distinct()
+    left = before.join(new_rows.select("source_system", "loan_id"), ["source_system", "loan_id"], "left_semi")
+    accounts = new_rows.select("account_id").unionByName(left.select("account_id")).distinct()
     rows = before.join(accounts, "account_id", "left_semi").select(*columns).unionByName(new_rows.select(*columns))
     return loan_versions(rows.withColumn("delivery_date", F.col("batch_date")))
 

@@ -7,7 +7,9 @@ same readers accept a folder of delivered CSV files for each feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -30,40 +32,60 @@ def read_lookup(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(landing_dir, name))
 
 
-def read_delivered_csv(spark: SparkSession, folder: str, feed: str,
+#: Columns that a delivered file may have besides the declared ones, in any place.
+FURTHER_COLUMNS = 16
+
+
+def read_delivered_csv(spark: SparkSession, root: str, feed: str, folder: str = "", log: DataFrame | None = None,
                        path_glob: str = "*.csv") -> DataFrame:
-    """Delivered CSV files of one feed, as raw text with the file they came from.
-
-    The header is checked against the declared column names
-    (``enforceSchema=False``) so a reordered header fails instead of binding
-    columns by position. White space is kept, since trimming is part of
-    conforming. The delivery date is the ``yyyy-mm-dd`` folder the file lies in,
-    ``landed_at`` the time it was written, and ``line_no`` counts its records
-    from 2, as line 1 is the header.
+    """Delivered CSV files of one feed below ``root/folder``, as a feed table.
+
+    Values are bound by each file's own header, so files may order their columns
+    differently; a file that lacks a declared column stops the load. Values stay
+    as delivered, except that empty text is null and that line breaks inside values
+    of a file with CRLF line ends become LF. ``source_file`` is the path
+    below ``root``, and ``line_no`` counts a file's records from 2, whatever line
+    breaks their values hold.
+
+    ``log`` says when each ``source_file`` was delivered (``delivery_date``,
+    ``landed_at``); files that it doesn't list yet are left alone. Without a log,
+    the date is the ``yyyy-mm-dd`` folder that the file lies in, and the landing
+    time the time it was written.
     """
     spec = schemas.FEEDS[feed]
-    text_schema = ", ".join(f"{c} string" for c in spec.value_columns)
-    df = (spark.read.schema(text_schema)
-          .option("header", True)
-          .option("enforceSchema", False)
-          .option("ignoreLeadingWhiteSpace", False)
-          .option("ignoreTrailingWhiteSpace", False)
-          .option("multiLine", True)
-          .option("pathGlobFilter", path_glob)
-          .option("recursiveFileLookup", True)
-          .csv(folder))
-    # A multi-line file is read by one task, in order, so these numbers rise along it.
-    numbered = df.select(
-        *spec.value_columns,
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.monotonically_increasing_id().alias("__place"))
-    in_file = Window.partitionBy("source_file").orderBy("__place")
-    return numbered.select(
-        *spec.value_columns,
-        "source_file",
-        (F.row_number().over(in_file) + 1).alias("line_no"),
-        F.to_date(F.nullif(F.regexp_extract("source_file", "/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), F.lit("")))
-        .alias("delivery_date"),
-        "landed_at",
-    )
+    places = [f"c{k}" for k in range(len(spec.value_columns) + FURTHER_COLUMNS)]
+    root = root.rstrip("/")
+    name = F.try_url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below_root = re.sub("^[a-z0-9]+:/+", "/", root) + "/"
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in places))
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", True)
+            .option("pathGlobFilter", path_glob)
+            .option("recursiveFileLookup", True)
+            .csv(f"{root}/{folder}")
+            .select(
+                F.array(*places).alias("values"),
+                # A multi-line file is read by one task, in order, so these numbers rise along it.
+                F.monotonically_increasing_id().alias("place"),
+                F.substring_index(name, below_root, -1).alias("source_file"),
+                F.col("_metadata.file_modification_time").alias("landed_at")))
+    if log is None:
+        day = F.regexp_extract(F.concat(F.lit("/"), "source_file"), "/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+        rows = rows.withColumn("delivery_date", F.to_date(F.nullif(day, F.lit(""))))
+    else:
+        rows = rows.drop("landed_at").join(log.select("source_file", "delivery_date", "landed_at").distinct(), "source_file")
+    # One exchange serves the numbering within files and a later write by delivery date.
+    in_file = Window.partitionBy("delivery_date", "source_file").orderBy("place")
+    numbered = rows.repartition("delivery_date").select(
+        "*", F.row_number().over(in_file).alias("line_no"),
+        F.transform(F.first("values").over(in_file), lambda c: F.btrim(c, F.lit("\ufeff \t\r\n"))).alias("header"))
+
+    def value(column: str) -> Column:
+        missing = F.concat("source_file", F.lit(f" has no column {column}"))
+        bound = F.get("values", F.array_position("header", F.lit(column)).cast("int") - 1)
+        return F.when(F.array_contains("header", column), F.nullif(bound, F.lit(""))).otherwise(
+            F.raise_error(missing).cast("string")).alias(column)
+
+    return numbered.where("line_no > 1").select(*map(value, spec.value_columns), *schemas.LANDING_COLUMNS)
