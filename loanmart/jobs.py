@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from loanmart import schemas
 from loanmart.operators import latest_per_key
-from loanmart.plans import curated, daily, history, landing, portfolio, report, violations
+from loanmart.plans import curated, daily, history, landing, portfolio, report, report_history, violations
 from loanmart.plans.mart import LoanMart
 from loanmart.session import new_run_folder
+from loanmart.sources.dated import replace_dates
 
 
 #: The mart of the job run last; its in-memory day rows are released when the
@@ -458,3 +459,21 @@ def id_format_detection(spark: SparkSession, landing_dir: str) -> DataFrame:
 def report_restatement(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How deliveries between 2025-06-30 and 2025-12-31 restated the monthly report."""
     return daily.restated_report(spark, landing_dir, new_run_folder(spark, "reports"), AS_OF, LATER)
+
+
+# -- reports of every run date ----------------------------------------------------------
+def _report_steps(m: LoanMart) -> DataFrame:
+    """How the report changed with every run date; its rows and versions are stored in the mart."""
+    versions = m.loan_versions()
+    rows = m.store.commit({"report_rows": report_history.credited_rows(
+        versions, history.account_owner_history(versions), history.customer_history(m.customer_records()))},
+        mark_column=None)["report_rows"]
+    changed = m.store.commit({"report_steps": report_history.report_steps(rows)}, mark_column=None)["report_steps"]
+    m.store.commit({"report_versions": report_history.report_versions(changed)}, mark_column=None)
+    return changed
+
+
+def report_daily_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The groups of the monthly report that each run date's deliveries added, changed or removed."""
+    m = _mart(spark, landing_dir)
+    return replace_dates(report_history.report_changes(_report_steps(m)), f"{m.root}/report_changes", "run_date")
