@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from loanmart import schemas
 from loanmart.operators import latest_per_key
-from loanmart.plans import curated, daily, history, landing, portfolio, report, report_history, violations
-from loanmart.plans.mart import LoanMart
+from loanmart.plans import (check_history, curated, daily, history, landing, portfolio, quality, report, report_history,
+                            violations)
+from loanmart.plans.mart import LOAN_TABLES, LoanMart
 from loanmart.session import new_run_folder
 from loanmart.sources.dated import replace_dates
 
@@ -477,3 +478,20 @@ def report_daily_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The groups of the monthly report that each run date's deliveries added, changed or removed."""
     m = _mart(spark, landing_dir)
     return replace_dates(report_history.report_changes(_report_steps(m)), f"{m.root}/report_changes", "run_date")
+
+
+def dq_check_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The check reports of every run date, and since when each check has been failing."""
+    m = _mart(spark, landing_dir)
+    _report_steps(m)
+    stored = m.store.commit({"loan_versions": m.loan_versions(), "customer_records": m.customer_records()}, mark_column=None)
+    stored |= m.store.commit({"account_owners": history.account_owner_history(stored["loan_versions"])}, mark_column=None)
+    tables = check_history.checked_tables(
+        stored["loan_versions"], stored["account_owners"], stored["customer_records"], m.country_state_ref(), m.country_ref(),
+        m.store.read("report_versions"), {table: system for table, (_, system) in LOAN_TABLES.items()})
+    run_dates = None
+    for feed in m.feeds().values():
+        days = feed.select(F.col("delivery_date").alias("run_date")).distinct()
+        run_dates = days if run_dates is None else run_dates.union(days)
+    suite = quality.structured_suite(m.params.id_digits) | quality.curated_suite()
+    return replace_dates(check_history.check_history(tables, suite, run_dates.distinct()), f"{m.root}/check_history", "run_date")

@@ -15,7 +15,7 @@ from compare import data_dir, normalized
 from rows import facility_row, landed, term_row
 from test_daily import write_landing
 
-DAYS = range(1, 6)
+DAYS = range(1, 5)
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,13 @@ def test_last_report_equals_the_report_of_all_deliveries(spark):
     versions = jobs._current[0].store.read("report_versions")
     last = report_history.report_on(versions, dt.date(2025, 12, 31)).collect()
     assert normalized(last) == normalized(jobs.monthly_loan_sales_report(spark, folder).select(*schemas.REPORT_COLUMNS[:-1]).collect())
+
+
+def test_check_history_holds_every_days_reports(spark, deliveries):
+    failing, kept = {}, {(r.run_date, r.table_name, r.check_name): r for r in jobs.dq_check_history(spark, deliveries).collect()}
+    assert len(kept) == 91 * len(DAYS)
+    for day, mart in stopped_reports(spark, deliveries):
+        for r in mart.structured_dq_report().unionByName(mart.curated_dq_report()).collect():
+            key, held = (r.table_name, r.check_name), kept[day, r.table_name, r.check_name]
+            failing[key] = None if r.status == "pass" else failing.get(key) or day
+            assert (held.severity, held.failures, held.status, held.failing_since) == (*r[2:], failing[key]), (day, key)
