@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from loanmart import schemas
 from loanmart.operators import latest_per_key
-from loanmart.plans import (check_history, curated, daily, history, landing, portfolio, quality, report, report_history,
-                            violations)
+from loanmart.plans import (check_history, curated, daily, file_loads, history, landing, portfolio, quality, report,
+                            report_history, violations)
 from loanmart.plans.mart import LOAN_TABLES, LoanMart
 from loanmart.session import new_run_folder
 from loanmart.sources.dated import replace_dates
@@ -395,6 +395,12 @@ def backfill_from_date(spark: SparkSession, landing_dir: str) -> DataFrame:
     return daily.backfill_loans(spark, landing_dir, root, BACKFILL_FROM)
 
 
+def file_ledger_load(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every landed file loaded once, late files included, and the keys that each one changed."""
+    m = _mart(spark, landing_dir)
+    return file_loads.load_new_files(m.store, m.feeds())
+
+
 def layer_export_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Export the ten layer relations as CSV; the rows written per relation."""
     return daily.export_manifest(_mart(spark, landing_dir))
