@@ -8,7 +8,6 @@ from loanmart.streaming.loads import (
     run_customer_upsert_stream,
     stream_output,
     upsert_state,
-    NewestWinsState,
 )
 
 __all__ = [
@@ -19,5 +18,4 @@ __all__ = [
     "run_customer_upsert_stream",
     "stream_output",
     "upsert_state",
-    "NewestWinsState",
 ]

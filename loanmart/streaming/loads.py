@@ -3,20 +3,18 @@
 Each stream reads a feed's landing folder as a file stream with the declared
 schema and hands every micro-batch to a ``foreachBatch`` handler:
 
-* upserts keep one row per key, replaced only by a row newer by
-  (delivery_date, landed_at, source_file, line_no), so the final state does
-  not depend on arrival order and equals the batch load. The state is kept
-  merge-on-read: a micro-batch appends only its own winners (work in
-  proportion to the batch, not to the table), every few batches the log is
-  and at the end of a run compacted into the committed table, and readers take the newest row per
-  key over the snapshot and the log since;
+* upserts are a streaming aggregate: Spark's state store keeps one record per
+  key, the newest by (delivery_date, landed_at, source_file, line_no), so the
+  result does not depend on arrival order and equals the batch load. A
+  micro-batch writes only the keys that it changed; readers take each key's last
+  write. Sessions that keep many millions of keys should set
+  ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider;
 * audits and alerts are written per micro-batch into a folder named by the
   batch id, overwritten if the batch is replayed.
 
 Progress is kept in a checkpoint under the store root; a restart resumes from
-it. A micro-batch replayed after a failure re-applies the same files, which
-newest-wins merges and per-batch overwrites make harmless, so every file
-takes effect exactly once. Runs use ``availableNow`` triggers: process what
+it. A micro-batch replayed after a failure overwrites its own output, so every
+file takes effect exactly once. Runs use ``availableNow`` triggers: process what
 has landed, then stop; a scheduler (or a continuous trigger) starts the next.
 """
 
@@ -45,125 +43,55 @@ def read_feed_stream(spark: SparkSession, folder: str, feed: str,
     return reader.parquet(folder)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    query = (stream.writeStream.foreachBatch(handler).outputMode(mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-class NewestWinsState:
-    """Keyed newest-wins state on plain Parquet, merge-on-read.
+def _keep_newest(records: DataFrame, key: str, columns: list[str], root: str, table: str,
+                 finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Keep each key's newest record in the state store; write the keys that a micro-batch changed.
 
-    ``append`` writes a micro-batch's winners to ``log/batch=<id>`` (a replay
-    overwrites the same folder); ``compact`` folds the snapshot and the log up
-    to a batch into a new snapshot, committed together with the batch it
-    covers; ``current`` is the newest row per key over the snapshot and the
-    later log. Newest-wins is associative and idempotent, so replays and the
-    order of batches do not matter.
+    A run that changed something ends by committing the table to the store at ``root``.
     """
+    newest = latest_per_key(records.where(F.col(key).isNotNull()), [key], ORDER, columns)
+
+    written: list[str] = []
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        rows = finish(changed)
+        written[:] = rows.columns
+        rows.write.mode("overwrite").parquet(_batch_folder(root, _updates(table), batch_id))
+
+    _run(newest, write, f"{root}/_checkpoints/{table}", "update")
+    if written:
+        spark = records.sparkSession
+        TableStore(spark, root).commit({table: upsert_state(spark, root, table, key, written)})
 
-    def __init__(self, spark: SparkSession, root: str, table: str, key: str,
-                 columns: list[str], compact_every: int = 8):
-        self.spark = spark
-        self.store = TableStore(spark, root)
-        self.table, self.key, self.columns = table, key, columns
-        self.last_batch: int | None = None
-        self.carried = [c for c in columns if c != key] + [c for c in ORDER if c not in columns]
-        self.log_dir = f"{root}/_stream_log/{table}"
-        self.compact_every = compact_every
-
-    def _newest(self, df: DataFrame) -> DataFrame:
-        return latest_per_key(df, [self.key], ORDER, self.carried)
-
-    def _compacted_through(self) -> int:
-        marker = self.store.read(f"{self.table}_compacted")
-        return -1 if marker is None else marker.collect()[0]["through_batch"]
-
-    def _log(self, after: int, through: int | None = None) -> DataFrame | None:
-        try:
-            log = self.spark.read.parquet(self.log_dir)
-        except AnalysisException:
-            return None
-        cond = F.col("batch") > after
-        if through is not None:
-            cond = cond & (F.col("batch") <= through)
-        return log.where(cond).drop("batch")
-
-    def _state(self, through: int | None = None) -> DataFrame | None:
-        parts = [p for p in (self.store.read(f"{self.table}_state"), self._log(self._compacted_through(), through))
-                 if p is not None]
-        if not parts:
-            return None
-        union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self._newest(union)
-
-    def append(self, batch_id: int, incoming: DataFrame) -> None:
-        (self._newest(incoming).write.mode("overwrite")
-         .parquet(f"{self.log_dir}/batch={batch_id}"))
-        self.last_batch = batch_id
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def compact(self, through: int) -> None:
-        """Commit the table as it stands after a batch, with the state that later batches build on."""
-        state = self._state(through)
-        if state is None:
-            return
-        paths = {f"{self.table}_state": self.store.write_data(f"{self.table}_state", state, None)}
-        table = self.spark.read.parquet(paths[f"{self.table}_state"]).select(*self.columns)
-        paths[self.table] = self.store.write_data(self.table, table)
-        paths[f"{self.table}_compacted"] = self.store.write_data(
-            f"{self.table}_compacted", self.spark.createDataFrame([(through,)], "through_batch long"), None)
-        self.store.publish(paths)
-
-    def finish(self) -> None:
-        """Commit what the run's last batches added, so readers of the store see the whole table."""
-        if self.last_batch is not None and self._compacted_through() < self.last_batch:
-            self.compact(self.last_batch)
-
-    def current(self) -> DataFrame | None:
-        return self._state()
-
-
-def _upsert_handler(state: NewestWinsState, prepare: Callable[[DataFrame], DataFrame]):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.append(batch_id, prepare(batch).where(F.col(state.key).isNotNull()))
-    return handle
+
+def _updates(table: str) -> str:
+    return f"{table}_updates"
 
 
 def run_loan_upsert_stream(spark: SparkSession, folder: str, feed: str, root: str,
-                           max_files_per_trigger: int | None = None, compact_every: int = 8) -> None:
+                           max_files_per_trigger: int | None = None) -> None:
     """Ingest landed term-loan or facility files into the structured table at ``root``."""
     conform, table, columns = {
         "term_loan_feed": (structured.conform_term_loans, "sys_a_loan_trans", schemas.TERM_COLUMNS),
         "facility_feed": (structured.conform_facilities, "sys_b_loan_trans", schemas.LOAN_COLUMNS),
     }[feed]
-    state = NewestWinsState(spark, root, table, "loan_id", columns, compact_every)
-    _run(read_feed_stream(spark, folder, feed, max_files_per_trigger),
-         _upsert_handler(state, conform), f"{root}/_checkpoints/{table}")
-    state.finish()
+    _keep_newest(conform(read_feed_stream(spark, folder, feed, max_files_per_trigger)), "loan_id", columns, root, table)
 
 
 def run_customer_upsert_stream(spark: SparkSession, folder: str, root: str,
                                states: DataFrame, countries: DataFrame,
-                               max_files_per_trigger: int | None = None,
-                               compact_every: int = 8) -> None:
+                               max_files_per_trigger: int | None = None) -> None:
     """Upsert landed customer records, enriched from static lookups, into the master."""
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        records = (structured.conform_customers(batch).where(F.col("customer_id").isNotNull())
-                   .dropDuplicates(["source_file", "line_no"]))
-        newest = latest_per_key(records, ["customer_id"], ORDER,
-                                schemas.CUSTOMER_COLUMNS[1:] + ORDER)
-        return curated.enrich_customers(newest, states, countries).join(
-            newest.select("customer_id", *ORDER), "customer_id")
-
-    state = NewestWinsState(spark, root, "tbl_customer", "customer_id", schemas.TBL_CUSTOMER_COLUMNS,
-                            compact_every)
-    _run(read_feed_stream(spark, folder, "customer_feed", max_files_per_trigger),
-         _upsert_handler(state, prepare), f"{root}/_checkpoints/tbl_customer")
-    state.finish()
+    records = structured.conform_customers(read_feed_stream(spark, folder, "customer_feed", max_files_per_trigger))
+    _keep_newest(records, "customer_id", schemas.CUSTOMER_COLUMNS, root, "tbl_customer",
+                 lambda changed: curated.enrich_customers(changed, states, countries))
 
 
 def _batch_folder(root: str, name: str, batch_id: int) -> str:
@@ -206,11 +134,9 @@ def run_late_file_alerts(spark: SparkSession, folder: str, feed: str, root: str,
 
 def upsert_state(spark: SparkSession, root: str, table: str, key: str,
                  columns: list[str]) -> DataFrame:
-    """The current state of a stream upsert: newest row per key, in ``columns``."""
-    current = NewestWinsState(spark, root, table, key, columns).current()
-    if current is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns)).select(*columns)
-    return current.select(*columns)
+    """The current table of a stream upsert: what the last micro-batch that changed a key wrote for it."""
+    return latest_per_key(stream_output(spark, root, _updates(table), [*columns, "batch"]), [key], ["batch"], columns) \
+        .select(*columns)
 
 
 def stream_output(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stream upserts: merge-on-read state, compaction, replays and a real file stream."""
+"""Stream upserts over landed files, with restarts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import datetime as dt
 
 from loanmart import schemas
 from loanmart.plans import structured
-from loanmart.streaming import NewestWinsState, run_loan_upsert_stream, upsert_state
+from loanmart.sources import TableStore
+from loanmart.streaming import run_loan_upsert_stream, upsert_state
 
 from rows import term_row
 
@@ -26,21 +27,6 @@ DELIVERIES = [[term_row(f"L-A-00000000000{i % 3}", "ACC-000000000001", "CUST-000
               for day in range(1, 11)]
 
 
-def test_state_compacts_and_ignores_replays(spark, tmp_path):
-    state = NewestWinsState(spark, str(tmp_path), "sys_a_loan_trans", "loan_id",
-                            schemas.TERM_COLUMNS, compact_every=3)
-    seen = []
-    for batch_id, rows in enumerate(DELIVERIES):
-        feed = spark.createDataFrame(rows, schemas.TERM_LOAN_FEED.schema)
-        state.append(batch_id, structured.conform_term_loans(feed))
-        if batch_id == 5:   # a replayed micro-batch after a failure
-            state.append(batch_id, structured.conform_term_loans(feed))
-        seen += rows
-        got = {r["loan_id"]: str(r["loan_amount"]) for r in state.current().collect()}
-        assert got == newest_by_loan(seen), batch_id
-    assert state.store.read("sys_a_loan_trans_compacted").collect()[0]["through_batch"] == 8
-
-
 def test_file_stream_resumes_from_its_checkpoint(spark, tmp_path):
     landing, root = str(tmp_path / "landing"), str(tmp_path / "state")
     seen = []
@@ -50,7 +36,7 @@ def test_file_stream_resumes_from_its_checkpoint(spark, tmp_path):
                 .write.mode("append").parquet(landing)
             seen += rows
         run_loan_upsert_stream(spark, landing, "term_loan_feed", root,
-                               max_files_per_trigger=1, compact_every=4)
+                               max_files_per_trigger=1)
         got = {r["loan_id"]: str(r["loan_amount"])
                for r in upsert_state(spark, root, "sys_a_loan_trans", "loan_id", schemas.TERM_COLUMNS).collect()}
         assert got == newest_by_loan(seen)
@@ -60,3 +46,4 @@ def test_file_stream_resumes_from_its_checkpoint(spark, tmp_path):
     streamed = upsert_state(spark, root, "sys_a_loan_trans", "loan_id", schemas.TERM_COLUMNS)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, streamed.collect()))
     assert dt.date(2025, 1, 10) in {r["batch_date"] for r in streamed.collect()}
+    assert sorted(map(tuple, TableStore(spark, root).read("sys_a_loan_trans").collect())) == sorted(map(tuple, batch.collect()))
