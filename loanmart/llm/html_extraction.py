@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
@@ -33,33 +34,63 @@ CLOSES = {"li": {"li"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr"
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr "
                            "main nav ol pre section table ul".split())
 
+#: What a head can hold; any other tag ends a head that was left open.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
+
 FEATURES = 1 << 12
 
 
+class _Tag:
+    """An open tag: its name, the names it gives to blocks inside, and the tag around it."""
+
+    __slots__ = ("name", "marks", "parent")
+
+    def __init__(self, name: str, marks: list[str], parent: _Tag | None) -> None:
+        self.name, self.marks, self.parent = name, marks, parent
+
+
 class _Blocks(HTMLParser):
     """Collects (ancestor names, text, characters inside links) of each leaf block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[_Tag] = []
+        self.outer: list[int] = []         # places of open tags that end blocks
+        self.counts: Counter[str] = Counter()  # open tags by name
+        self.names: dict[str, int] = {}    # names that the open tags give to a block
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.places: list[_Tag | None] = []  # the tag that holds each block
+        self.heading: _Tag | None = None
         self.parts: list[str] = []
-        self.linked = self.hidden = self.links = 0
+        self.linked = 0
 
     def _finish(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            names = tuple(dict.fromkeys(n for _, own in self.open for n in own))
-            self.blocks.append((names, text, self.linked))
+            self.blocks.append((tuple(self.names), text, self.linked))
+            self.places.append(self.open[self.outer[-1]] if self.outer else None)
+            if self.heading is None and self.counts["h1"]:
+                self.heading = self.places[-1]
         self.parts, self.linked = [], 0
 
     def _pop(self, count: int) -> None:
-        for tag, _ in self.open[count:]:
-            self.hidden -= tag in HIDDEN
-            self.links -= tag == "a"
+        for tag in self.open[count:]:
+            self.counts[tag.name] -= 1
+            for name in tag.marks:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
         del self.open[count:]
+        while self.outer and self.outer[-1] >= count:
+            self.outer.pop()
+
+    def _end_head(self) -> None:
+        if self.open and self.open[-1].name == "head":
+            self._pop(len(self.open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -67,35 +98,57 @@ class _Blocks(HTMLParser):
         if tag in EMPTY:
             return
         closed = CLOSES.get(tag, {"p"} if tag in ENDS_PARAGRAPH else ())
-        for k in range(len(self.open) - 1, max(-1, len(self.open) - 8), -1):
-            if self.open[k][0] in closed:
+        for k in reversed(self.outer):
+            if self.open[k].name in closed:
                 self._pop(k)
                 break
-            if self.open[k][0] not in INLINE and self.open[k][0] not in ("td", "th"):
+            if self.open[k].name not in ("td", "th"):
                 break
-        if tag == "body":  # the head may have been left open
-            self._pop(next((k for k, (t, _) in enumerate(self.open) if t == "head"), len(self.open)))
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        self.open.append((tag, (tag, *(f".{w}" for w in re.findall("[a-z]{2,}", marks)[:8]))))
-        self.hidden += tag in HIDDEN
-        self.links += tag == "a"
+        if tag == "body":  # something in the head may have been left open
+            self._pop(next((k for k, t in enumerate(self.open) if t.name == "head"), len(self.open)))
+        words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        marks = [tag, *(f".{w}" for w in set(re.findall("[a-z]{2,}", words)))]
+        if tag not in INLINE:
+            self.outer.append(len(self.open))
+        self.open.append(_Tag(tag, marks, self.open[-1] if self.open else None))
+        self.counts[tag] += 1
+        for name in marks:
+            self.names[name] = self.names.get(name, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._finish()
+        if not self.counts[tag]:
+            return
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].name == tag:
                 self._pop(k)
                 break
-            if tag in INLINE and self.open[k][0] not in INLINE:
+            if tag in INLINE and self.open[k].name not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if data.strip():
+            self._end_head()
+        if not any(self.counts[name] for name in HIDDEN):
             self.parts.append(data)
-            if self.links:
+            if self.counts["a"]:
                 self.linked += len(data)
 
+    def near_heading(self) -> list[str]:
+        """How far each block lies from the page's first main heading: tags up from there, and down again."""
+        up, tag = {}, self.heading.parent if self.heading else None
+        while tag is not None:
+            up[tag] = len(up)
+            tag = tag.parent
+        found = []
+        for tag in self.places:
+            down = 0
+            while tag is not None and tag not in up:
+                tag, down = tag.parent, down + 1
+            found.append(f"heading {min(up[tag], 3)} {min(down, 3)}" if tag is not None else "heading none")
+        return found
+
 
 def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The leaf blocks of a page in order, each with white space turned into single blanks."""
@@ -103,7 +156,7 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     parser.feed(html)
     parser.close()
     parser._finish()
-    return parser.blocks
+    return [((*names, near), text, linked) for (names, text, linked), near in zip(parser.blocks, parser.near_heading())]
 
 
 @cache
@@ -112,9 +165,9 @@ def _slot(name: str) -> int:
 
 
 def features_of(names: tuple[str, ...], text: str, linked: int) -> list[int]:
-    """Feature numbers of a block: its ancestors, length, share of links, and ending."""
+    """Feature numbers of a block: its ancestors, place, length, share of links, and ending."""
     size = len(text)
-    return [_slot("always"), *(_slot(n) for n in names[-40:]), _slot(f"size {min(size, 4000).bit_length()}"),
+    return [_slot("always"), *(_slot(n) for n in names), _slot(f"size {min(size, 4000).bit_length()}"),
             _slot(f"links {4 * min(linked, size) // size}"), _slot(f"stop {text[-1] in '.!?…'}"),
             _slot(f"sign {text[0] in '©®' or 'copyright' in text[:40].lower()}")]
 
@@ -173,7 +226,8 @@ def fit(pages: list[tuple[list, list[int]]], epochs: int = 6, rate: float = 0.1,
 
 
 #: Parts of labelled example pages. In each part, {w} stands for a few words, {s}
-#: for a sentence and {p} for a paragraph.
+#: for a sentence and {p} for a paragraph. Pages name their parts in many ways, so a
+#: share of the class names is replaced by words that no page uses twice.
 AROUND = (
     '<nav><ul><li><a href="/">{w}</a></li><li><a href="/">{w}</a></li><li><a href="/">{w}</a></li></ul></nav>',
     '<div class="menu"><a href="/">{w}</a> <a href="/">{w}</a></div>', '<ul id="navigation"><li><a href="/">{w}</a></ul>',
@@ -185,19 +239,22 @@ AROUND = (
     '<form action="/"><label>{w}</label><input name="q"><p>{s}</p></form>', '<div class="newsletter subscribe"><p>{s}</p></div>',
     '<div class="breadcrumb"><a href="/">{w}</a> / <a href="/">{w}</a></div>', '<div class="share social"><a href="/">{w}</a></div>',
     '<section class="comments"><h3>{w}</h3><div class="comment"><p>{p}</p></div><div class="comment"><p>{s}</p></div></section>',
-    '<div id="comments"><ol><li><p>{p}</p></li><li>{s}</li></ol></div>', '<footer>&copy; {w} &middot; {s}</footer>',
+    '<div id="comments"><ol><li><p>{p}</p></li><li>{s}</li></ol></div>',
+    '<div class="responses"><h2>{w}</h2><div class="response"><b>{w}</b><p>{p}</p></div><div class="response"><b>{w}</b><p>{s}</p></div></div>',
+    '<section id="discussion"><div class="reply"><p>{s}</p></div><div class="reply"><p>{p}</p><p>{s}</p></div></section>',
+    '<div class="feedback reviews"><div class="review"><p>{p}</p></div></div>', '<footer>&copy; {w} &middot; {s}</footer>',
     '<footer><p>{s}</p><p>{p}</p></footer>', '<div class="footer copyright"><p>&copy; {w}</p></div>',
 )
 MAIN = ("<p>{p}</p>", "<p>{p}</p><p>{p}</p>", "<p>{s}</p>", "<p>{w}</p>", "<h2>{w}</h2><p>{p}</p>", "<p><b>{s}<br><p>{p}</p>",
         "<ul><li>{s}</li><li>{w}</li></ul>", "<blockquote>{s}</blockquote>", '<p>{s} <a href="/">{w}</a> {s}</p>', "<pre>{s}</pre>",
         "<table><tr><td>{w}</td><td>{s}</td></tr></table>", "<h1>{s}</h1>", "{p}<br>{s}")
 FRAMES = ("<article>{}</article>", "<main><article>{}</article></main>", '<div class="content">{}</div>', "<main>{}</main>",
-          '<div id="main"><div class="post entry">{}</div></div>', '<div class="article body text">{}</div>', "<div>{}</div>")
+          '<div id="main"><div class="post entry">{}</div></div>', '<div class="article body text">{}</div>', "<div>{}</div>", "{}")
 #: Stands in the text of main parts while labels are taken.
 MARK = "\uE000"
 
 
-def example_pages(count: int = 600, seed: int = 5) -> list[tuple[list, list[int]]]:
+def example_pages(count: int = 900, seed: int = 5) -> list[tuple[list, list[int]]]:
     """Labelled pages composed of the parts above, as block sequences with labels."""
     draw = random.Random(seed)
     words = lambda a, b: " ".join("".join(draw.choices("abcdefghilmnoprstuvw", k=draw.randint(2, 9)))
@@ -209,14 +266,16 @@ def example_pages(count: int = 600, seed: int = 5) -> list[tuple[list, list[int]
 
     pages = []
     for _ in range(count):
-        around = [filled(x, "") for x in draw.sample(AROUND, draw.randint(1, 7))]
+        around = [filled(x, "") for x in draw.sample(AROUND, draw.randint(0, 7))]
         cut = draw.randint(0, len(around))
         inside = [filled("<h1>{w}</h1>" if draw.random() < 0.7 else "", MARK)]
         inside += [filled(draw.choice(MAIN), MARK) for _ in range(draw.randint(1, 9))]
         if draw.random() < 0.3:
             inside.insert(draw.randint(1, len(inside)), filled(draw.choice(AROUND[5:]), ""))
-        blocks = blocks_of("<html><body>" + "".join(around[:cut]) + draw.choice(FRAMES).format("".join(inside))
-                           + "".join(around[cut:]) + "</body></html>")
+        page = "".join(around[:cut]) + draw.choice(FRAMES).format("".join(inside)) + "".join(around[cut:])
+        unnamed = draw.choice((0, 0.3, 1))
+        page = re.sub('(class|id)="[^"]*"', lambda m: f'{m[1]}="{words(1, 1)}"' if draw.random() < unnamed else m[0], page)
+        blocks = blocks_of(f"<html><body>{page}</body></html>")
         pages.append(([(names, block.replace(MARK, "") or "-", linked) for names, block, linked in blocks],
                       [int(MARK in block) for _, block, _ in blocks]))
     return pages

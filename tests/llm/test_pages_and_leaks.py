@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from loanmart.llm import decontamination, html_extraction
 
@@ -65,3 +66,46 @@ def test_very_short_items_are_found_unedited_inside_documents(spark):
     texts = ["one two three four five", "one two other three", "two", "three two one"]
     assert leaks(spark, texts, ["two", "two THREE", "two three four"]) == {
         (0, 0): 1, (0, 1): 1, (0, 2): 1, (1, 0): 1, (2, 0): 1, (3, 0): 1}
+
+
+@pytest.fixture(scope="module")
+def texts_of(spark):
+    field = html_extraction.fit(html_extraction.example_pages())
+
+    def texts(pages):
+        rows = spark.createDataFrame(list(enumerate(pages)), "id int, html string")
+        return [r[0] for r in rows.orderBy("id").select(html_extraction.main_text(field)).collect()]
+
+    return texts
+
+
+STORY = "The old bridge across the river was closed on Monday, and nobody in the town knows when it will open again."
+
+
+def test_heads_left_open_hide_nothing(texts_of):
+    assert texts_of([f"<html><head><title>T</title><p>{STORY}</p></html>", f"<head><title>T</title><meta charset=x>{STORY}",
+                     f"<html><head><title>T</title><noscript><img src=x></noscript></head><body><p>{STORY}</p></body></html>"]) == [STORY] * 3
+
+
+def test_comments_under_names_never_learned(texts_of):
+    page = (f'<html><body><div class="qx1 zork"><a href="/">Home</a> <a href="/b">Towns</a></div><div class="vum"><h1>Bridge closed</h1>'
+            f"<p>{STORY}</p><p>{STORY}</p></div>"
+            + "".join(f'<div class="{kind}s"><div class="{kind}"><b>Ann</b><p>{STORY[:60]}.</p></div><div class="{kind}"><b>Bo</b><p>I agree.</p></div></div>'
+                      for kind in ("blurp",)) + '<footer>&copy; Owner</footer></body></html>')
+    assert texts_of([page, page.replace("blurp", "response"), page.replace("blurp", "reply")]) == [f"Bridge closed\n{STORY}\n{STORY}"] * 3
+
+
+def test_deep_and_crowded_pages(texts_of):
+    """Many open tags, class words and ancestors: none of them is left out."""
+    inline = "<b>" * 50
+    names = " ".join(f"c{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+    assert texts_of([f"<article><h1>Head</h1><p>{inline}{STORY}<p>{STORY}</article>",
+                     f'<article><h1>Head</h1><p class="{names}">{STORY}</p><p>{STORY}</p></article>']) == [f"Head\n{STORY}\n{STORY}"] * 2
+    assert len(texts_of(["<div>" * 20000 + STORY + "</div><i>" * 20000])) == 1
+
+
+def test_blocks_of_pages_held_out_from_training():
+    field = html_extraction.fit(html_extraction.example_pages())
+    right = [label == found for blocks, labels in html_extraction.example_pages(200, seed=99)
+             for label, found in zip(labels, field.decode(field.scores(blocks)))]
+    assert len(right) > 2000 and sum(right) >= 0.97 * len(right)
