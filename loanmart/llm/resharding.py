@@ -8,7 +8,8 @@ consecutive rows. Only shards whose rows change are written.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from bisect import bisect_right
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,53 +22,23 @@ from loanmart.session import new_run_folder
 BLOCK_ROWS = 4096
 
 
-def min_cost_flow(sizes: list[int], capacities: list[int]) -> tuple[list[int], list[int], list[int]]:
-    """What stays in each old shard, leaves it, and enters each new shard, in bytes.
+def min_cost_flow(sizes: list[int], capacities: list[int]) -> tuple[list[int | None], list[int], list[int]]:
+    """The new shard that each file stays in, the bytes of it that stay, and the bytes each new shard takes in.
 
-    Old shard i is new shard i where both exist. Staying costs nothing, moving
-    costs 1 a byte, whatever the target; moved bytes therefore pass through one
-    middle node, and the network has a few arcs per shard. Capacities must add
-    up to the sizes. Solved by successive shortest augmenting paths.
+    A file stays in at most one new shard and is the base of it; staying costs
+    nothing, moving costs 1 a byte, whatever the target. The cheapest flow thus
+    keeps the most bytes. Of two files and two shards, the larger file keeps at
+    least as much in the larger shard as any other way round, so files and
+    capacities matched in order of size solve it; where the moved bytes go makes
+    no difference to the cost. Capacities must add up to the sizes.
     """
-    old, new = len(sizes), len(capacities)
-    source, sink, middle = old + new, old + new + 1, old + new + 2
-    arcs: list[list[int]] = []  # target, room left, cost; the reverse arc is at index ^ 1
-    leaving: dict[int, list[int]] = defaultdict(list)
-
-    def arc(a: int, b: int, room: int, cost: int) -> int:
-        for x, y, r, c in ((a, b, room, cost), (b, a, 0, -cost)):
-            leaving[x].append(len(arcs))
-            arcs.append([y, r, c])
-        return len(arcs) - 2
-
-    for i, size in enumerate(sizes):
-        arc(source, i, size, 0)
-    stay = [arc(i, old + i, sizes[i], 0) if i < new else None for i in range(old)]
-    leave = [arc(i, middle, sizes[i], 1) for i in range(old)]
-    enter = [arc(middle, old + j, capacities[j], 0) for j in range(new)]
-    for j, capacity in enumerate(capacities):
-        arc(old + j, sink, capacity, 0)
-    while True:
-        cost, into, queue = {source: 0}, {}, deque([source])
-        while queue:
-            a = queue.popleft()
-            for k in leaving[a]:
-                b, room, c = arcs[k]
-                if room and cost[a] + c < cost.get(b, 1 << 62):
-                    cost[b], into[b] = cost[a] + c, k
-                    queue.append(b)
-        if sink not in cost:
-            break
-        path, at = [], sink
-        while at != source:
-            path.append(into[at])
-            at = arcs[into[at] ^ 1][0]
-        flow = min(arcs[k][1] for k in path)
-        for k in path:
-            arcs[k][1] -= flow
-            arcs[k ^ 1][1] += flow
-    sent = lambda k: 0 if k is None else arcs[k ^ 1][1]
-    return [sent(k) for k in stay], [sent(k) for k in leave], [sent(k) for k in enter]
+    home: list[int | None] = [None] * len(sizes)
+    stay, enter = [0] * len(sizes), list(capacities)
+    largest = sorted(range(len(sizes)), key=lambda i: -sizes[i])
+    for i, j in zip(largest, sorted(range(len(capacities)), key=lambda j: -capacities[j])):
+        home[i], stay[i] = j, min(sizes[i], capacities[j])
+        enter[j] -= stay[i]
+    return home, stay, enter
 
 
 def row_size(text: str) -> Column:
@@ -104,10 +75,10 @@ def plan_transfers(rows: DataFrame, shards: int) -> list[tuple[str, int, int, in
     files = sorted(blocks.groupBy("file").agg(F.sum("size").alias("size"), F.sum("n").alias("n")).collect())
     total = sum(f.size for f in files)
     capacities = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
-    stay, leave, enter = min_cost_flow([f.size for f in files], capacities)
+    home, stay, enter = min_cost_flow([f.size for f in files], capacities)
 
-    cut = _rows_at(rows, blocks, [(f.file, stay[i]) for i, f in enumerate(files) if stay[i] and leave[i]])
-    kept = [cut[f.file, stay[i]] if stay[i] and leave[i] else (f.n, f.size) if stay[i] else (0, 0)
+    cut = _rows_at(rows, blocks, [(f.file, stay[i]) for i, f in enumerate(files) if 0 < stay[i] < f.size])
+    kept = [cut[f.file, stay[i]] if 0 < stay[i] < f.size else (f.n, f.size) if stay[i] else (0, 0)
             for i, f in enumerate(files)]
     # The moved rows of all files form one line, which the entered shards share in order.
     line, moved = [], 0
@@ -119,9 +90,9 @@ def plan_transfers(rows: DataFrame, shards: int) -> list[tuple[str, int, int, in
     for j, need in needs:
         reached += need
         ends.append(moved * reached // max(1, sum(enter)))
-    places = []
+    places, starts = [], [x[0] for x in line]
     for end in ends[:-1]:
-        at, f, _, size = max((x for x in line if x[0] <= end), key=lambda x: x[0])
+        at, f, _, size = line[bisect_right(starts, end) - 1]
         places.append((f.file, size + end - at))
     found = _rows_at(rows, blocks, places)
     cuts = defaultdict(list)
@@ -131,7 +102,7 @@ def plan_transfers(rows: DataFrame, shards: int) -> list[tuple[str, int, int, in
     blocks_out, turn = [], 0
     for i, f in enumerate(files):
         if kept[i][0]:
-            blocks_out.append((f.file, 0, kept[i][0], i))
+            blocks_out.append((f.file, 0, kept[i][0], home[i]))
         row = kept[i][0]
         for end, j in cuts[f.file]:
             end = f.n if end is None else max(row, end)
