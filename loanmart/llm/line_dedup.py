@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loanmart.llm.tables import stored
+from loanmart.llm.tables import free_name, stored
 
 #: White space stripped from both ends of a line before comparing.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -74,14 +74,15 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     ``n_lines`` counts the lines before. A text that loses nothing stays as it
     is, null included; one that loses all its lines becomes empty.
     """
-    bits = dropped_lines(docs, key, text, min_length, min_documents).withColumnRenamed("dropped", "_dropped")
+    dropped = free_name(docs, "dropped")
+    bits = dropped_lines(docs, key, text, min_length, min_documents).withColumnRenamed("dropped", dropped)
     kept = F.filter(lines_of(text), lambda line, i: F.coalesce(
-        F.getbit(F.try_element_at("_dropped", F.floor(i / 64)), i % 64), F.lit(0)) == 0)
+        F.getbit(F.try_element_at(dropped, F.floor(i / 64)), i % 64), F.lit(0)) == 0)
     return (
         docs.join(bits, key, "left")
         .withColumn("n_lines", F.size(lines_of(text)).cast("long"))
         .withColumn("n_dropped", F.aggregate(
-            F.coalesce(F.map_values("_dropped"), F.array().cast("array<bigint>")), F.lit(0).cast("long"),
+            F.coalesce(F.map_values(dropped), F.array().cast("array<bigint>")), F.lit(0).cast("long"),
             lambda n, word: n + F.bit_count(word)))
-        .withColumn(text, F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
+        .withColumn(text, F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
         .select(*docs.columns, "n_lines", "n_dropped"))
