@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanmart.llm import bpe, decontamination, language_id, line_dedup, similarity_join
 from loanmart.llm.queries import VOCABULARY
-from loanmart.llm.tables import stored
+from loanmart.llm.tables import free_name, stored, stored_before
 
 #: A text whose best language is less likely than this is no usable text in any.
 LEAST_LANGUAGE_SCORE = 0.4
@@ -23,9 +23,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language_id.train(docs)
     if model is None:
         return docs.where(F.col("text").rlike("\\p{L}"))
-    found = language_id.language_of(model)
-    return docs.withColumn("_found", found).where(
-        (F.col("_found.language") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
+    found = free_name(docs, "found")
+    return docs.withColumn(found, language_id.language_of(model)).where(
+        (F.col(f"{found}.language") != language_id.UNKNOWN) & (F.col(f"{found}.score") >= LEAST_LANGUAGE_SCORE)).drop(found)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,9 +61,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a corpus folder."""
+def run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a corpus folder.
+
+    With ``root``, stages are stored below it, and a run that was stopped goes on
+    after its last complete stage. Use one root per corpus.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name)
+        before = stored_before(spark, name, root) if root else None
+        docs = stored(stage(spark, docs, folder), name, root) if before is None else before
     return docs
