@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanmart import schemas
 from loanmart.operators import latest_per_key
+from loanmart.operators.compare import differing_values
 from loanmart.plans import (check_history, curated, daily, file_loads, history, landing, portfolio, quality, report,
                             report_history, violations)
 from loanmart.plans.mart import LOAN_TABLES, LoanMart
@@ -135,6 +136,18 @@ def exposure_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
     return report.exposure_reconciliation(m.tbl_loan(), m.monthly_loan_sales())
 
 
+def test_mode_parity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Values of the account and customer masters that differ between test mode and production mode."""
+    m = _mart(spark, landing_dir)
+    found = None
+    for table, build, key in (("tbl_account", m.tbl_account, "account_id"), ("tbl_customer", m.tbl_customer, "customer_id")):
+        part = differing_values(build("insert_only"), build("upsert"), [key]).select(
+            F.lit(table).alias("table_name"), "key_value", "column_name", F.col("left_value").alias("test_value"),
+            F.col("right_value").alias("production_value"))
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 # -- data quality -----------------------------------------------------------------
 def structured_dq_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 43 structured-layer checks graded pass, warn or error."""

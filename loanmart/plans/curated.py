@@ -303,3 +303,17 @@ SOURCE_TAGGED_LOANS_SQL = f"""WITH {CURATED_CTES}
 SELECT 'loan_sys_a' AS source_system, loan_id, loan_product, loan_amount AS exposure_amount FROM sys_a_loan_trans
 UNION ALL
 SELECT 'loan_sys_b', loan_id, loan_product, loan_amount FROM sys_b_loan_trans"""
+
+
+def _parity_sql(table: str, key: str, columns: list[str]) -> str:
+    text = lambda side, c: f"strftime({side}.{c}, '%Y-%m-%d %H:%M:%S.%f')" if c == "ingestion_ts" else f"CAST({side}.{c} AS VARCHAR)"
+    return "\nUNION ALL ".join(
+        f"SELECT '{table}' AS table_name, t.{key} AS key_value, '{c}' AS column_name, {text('t', c)} AS test_value, "
+        f"{text('p', c)} AS production_value FROM {table}_insert_only t JOIN {table} p USING ({key}) WHERE t.{c} IS DISTINCT FROM p.{c}"
+        for c in columns if c != key)
+
+
+#: Both modes hold the same keys, as each key's first delivery adds it in both.
+MODE_PARITY_SQL = f"""WITH {CURATED_CTES}
+{_parity_sql('tbl_account', 'account_id', schemas.TBL_ACCOUNT_COLUMNS)}
+UNION ALL {_parity_sql('tbl_customer', 'customer_id', schemas.TBL_CUSTOMER_COLUMNS)}"""
