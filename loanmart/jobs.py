@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from loanmart import schemas
 from loanmart.operators import latest_per_key
 from loanmart.operators.compare import differing_values
-from loanmart.plans import (check_history, curated, daily, file_loads, history, landing, portfolio, quality, report,
-                            report_history, violations)
+from loanmart.plans import (borrowers, check_history, curated, daily, file_loads, history, known_history, landing, lineage,
+                            portfolio, quality, report, report_history, violations)
 from loanmart.plans.mart import LOAN_TABLES, LoanMart
 from loanmart.session import new_run_folder
 from loanmart.sources.dated import replace_dates
@@ -148,6 +148,17 @@ def test_mode_parity(spark: SparkSession, landing_dir: str) -> DataFrame:
     return found
 
 
+def connected_borrowers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Borrowers grouped by the accounts they share, with each group's exposure."""
+    return borrowers.connected_borrowers(_mart(spark, landing_dir).structured_loans())
+
+
+def report_drill_through(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The delivered file lines behind every figure of the monthly report."""
+    m = _mart(spark, landing_dir)
+    return lineage.report_lines(m.loan_versions(), m.customer_records())
+
+
 # -- data quality -----------------------------------------------------------------
 def structured_dq_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The 43 structured-layer checks graded pass, warn or error."""
@@ -356,6 +367,16 @@ def loan_history_scd2(spark: SparkSession, landing_dir: str) -> DataFrame:
                           mark_column=None)["loan_history"]
 
 
+def loan_history_as_known(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The loan history in two times, valid and known, stored as the history behind past figures."""
+    m = _mart(spark, landing_dir)
+    term, facility = (schemas.SOURCE_SYSTEMS[kind] for kind in ("term", "facility"))
+    landed = known_history.landed_rows(m.term_rows(), term).unionByName(known_history.landed_rows(m.facility_rows(), facility))
+    stored = m.store.commit({"loan_landings": landed}, mark_column=None)["loan_landings"]
+    return m.store.commit({"loan_history_as_known": known_history.loan_history_as_known(stored)},
+                          mark_column=None)["loan_history_as_known"]
+
+
 def customer_as_of(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each customer's newest record delivered on or before 2025-06-30."""
     return history.customer_as_of(_mart(spark, landing_dir).customer_records(), AS_OF)

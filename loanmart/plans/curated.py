@@ -24,7 +24,7 @@ an account with a third of all rows does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart import schemas
@@ -79,13 +79,17 @@ def loan_versions(day_rows: DataFrame) -> DataFrame:
     return day_rows.withColumn("next_delivery", F.lead("delivery_date").over(by_date))
 
 
+def last_run() -> Column:
+    """Orders loan versions by the last run on which each was current."""
+    return F.coalesce(F.col("next_delivery"), F.lit(OPEN_END).cast("date"))
+
+
 def accounts_from_versions(versions: DataFrame, mode: str = "upsert") -> DataFrame:
     """The account master after every daily run, from loan versions."""
     owned = versions.where(F.col("account_id").isNotNull())
     cols = ["customer_id", "batch_date", "ingestion_ts"]
     if mode == "upsert":
-        last_run = F.coalesce(F.col("next_delivery"), F.lit(OPEN_END).cast("date"))
-        master = latest_per_key(owned, ["account_id"], [last_run, *OWNER_ORDER], cols)
+        master = latest_per_key(owned, ["account_id"], [last_run(), *OWNER_ORDER], cols)
     elif mode == "insert_only":
         master = earliest_per_key(owned, ["account_id"], "batch_date",
                                   list(OWNER_ORDER[1:]), cols)
