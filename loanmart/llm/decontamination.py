@@ -1,16 +1,18 @@
 """Search for test items inside training documents.
 
-Pairs of neighbouring words of the test items point to the passages that may hold
-a copy; a Smith-Waterman alignment of item and passage then scores it, so copies
-with replaced, added or missing words are found too. An edit breaks only a few
+Rare words or word pairs of the test items point to the passages that may hold a
+copy; a Smith-Waterman alignment of item and passage then scores it, so copies with
+replaced, added or missing words are found too. An edit breaks only a few words and
 pairs. How many a copy keeps at least follows from the score it has to reach, so
-the passages looked at include every such copy.
+an item needs only its rarest ones as seeds, and the passages looked at include every
+such copy. Each item takes the kind of seed that is rarer in the documents: a
+question is found by its own words, not by the "is the" that it shares with others.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ from loanmart.llm.words import mixed, text_bytes, text_slices, word_hashes
 EDITED_WORDS = 4
 #: Passages are told apart by their first word, in steps of so many words.
 STEP = 16
+#: Passages that are looked at together, which bounds memory.
+PASSAGES_AT_ONCE = 1 << 21
 #: Words of test items that one pass over the documents looks for; more items take more passes.
 WORDS_A_PASS = 2_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -54,8 +58,8 @@ class _Search(NamedTuple):
     added: int    # words that a copy can have besides the item's
 
 
-def _search(n: int, least: float) -> _Search:
-    """The search for an item of ``n`` words.
+def _searches(n: int, least: float) -> list[_Search]:
+    """The ways to find all copies of an item of ``n`` words: by pairs, if each copy keeps one, and by words.
 
     Against a full score, an edited word inside costs 3 and breaks two pairs; a
     word missing at an end costs 2 and two words added between neighbours cost 2,
@@ -64,10 +68,9 @@ def _search(n: int, least: float) -> _Search:
     least = least if n >= EDITED_WORDS else 1.0
     lost = 2 * n * (1 - least) + 1e-9
     broken = int(lost * 2 / 3)
-    if broken < n - 1:
-        return _Search(least, 1, broken + 1, n - 1 - broken, int(lost))
     kept = max(1, math.ceil(n * least - 1e-9))
-    return _Search(least, 0, n - kept + 1, kept, int(lost))
+    by_word = _Search(least, 0, n - kept + 1, kept, int(lost))
+    return [_Search(least, 1, broken + 1, n - 1 - broken, int(lost)), by_word] if broken < n - 1 else [by_word]
 
 
 def _pairs(words: np.ndarray, apart: int) -> np.ndarray:
@@ -81,8 +84,8 @@ class _Pairs:
     Two words count as neighbours also with another one between them.
     """
 
-    def __init__(self, pairs: np.ndarray, single: bool):
-        self.pairs, self.distances = pairs, (0, 1, 2) if single else (1, 2)
+    def __init__(self, pairs: np.ndarray, apart: set[int]):
+        self.pairs, self.distances = pairs, [d for d in (0, 1, 2) if min(d, 1) in apart]
         self.bits = np.zeros(1 << 22, bool)
         self.bits[pairs >> np.uint64(42)] = True
 
@@ -104,11 +107,11 @@ def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(*text_bytes(texts), fold=True)
 
 
-def _count_pairs(docs: DataFrame, known: np.ndarray, single: bool) -> np.ndarray:
+def _count_pairs(docs: DataFrame, known: np.ndarray, apart: set[int]) -> np.ndarray:
     """How often each pair of the test items occurs in the documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = _Pairs(known, single), np.zeros(len(known), np.int64)
+        table, total = _Pairs(known, apart), np.zeros(len(known), np.int64)
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 total += np.bincount(table.find(_words_of(batch.column("text"))[0])[1], minlength=len(total))
@@ -124,14 +127,23 @@ def _count_pairs(docs: DataFrame, known: np.ndarray, single: bool) -> np.ndarray
 def _items_in(docs: DataFrame, items: list[Row], least: float) -> DataFrame:
     words, counts = _words_of(pa.array([r.text for r in items], pa.string()))
     ids, item_words = [r.item for r in items], np.split(words, np.cumsum(counts)[:-1])
-    searches = [_search(len(own), least) for own in item_words]
-    single = any(not s.apart for s in searches)
-    hashes = [_pairs(own, s.apart) for own, s in zip(item_words, searches)]
-    known = np.unique(np.concatenate(hashes))
-    item_pairs = [np.searchsorted(known, own) for own in hashes]
-    # Any choice of seeds finds all copies; the rarest lead to the fewest other passages.
-    frequency = _count_pairs(docs, known, single)
-    places = [np.argsort(frequency[own], kind="stable")[:s.seeds] for own, s in zip(item_pairs, searches)]
+    ways = [[(search, _pairs(own, search.apart)) for search in _searches(len(own), least)] for own in item_words]
+    known = np.unique(np.concatenate([hashes for way in ways for _, hashes in way]))
+    frequency = _count_pairs(docs, known, {search.apart for way in ways for search, _ in way})
+    searches, item_hashes, places = [], [], []
+    for way in ways:
+        # Any choice of seeds finds all copies; the rarest lead to the fewest other passages.
+        rarest = []
+        for search, hashes in way:
+            often = frequency[np.searchsorted(known, hashes)]
+            at = np.argsort(often, kind="stable")[:search.seeds]
+            rarest.append((int(often[at].sum()), search, hashes, at))
+        _, search, hashes, at = min(rarest, key=lambda found: found[0])
+        searches.append(search)
+        item_hashes.append(hashes)
+        places.append(at)
+    known, apart = np.unique(np.concatenate(item_hashes)), {search.apart for search in searches}
+    item_pairs = [np.searchsorted(known, own) for own in item_hashes]
     seed_pair = np.concatenate([own[at] for own, at in zip(item_pairs, places)])
     order = np.argsort(seed_pair, kind="stable")
     seed_item = np.repeat(np.arange(len(items)), [len(at) for at in places])[order]
@@ -139,28 +151,31 @@ def _items_in(docs: DataFrame, items: list[Row], least: float) -> DataFrame:
     first_seed = np.searchsorted(seed_pair[order], np.arange(len(known) + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, near = _Pairs(known, single), np.zeros(len(known), bool)
+        table, near, seeds_of = _Pairs(known, apart), np.zeros(len(known), bool), np.diff(first_seed)
         for whole in batches:
             for batch in text_slices(whole, "text"):
                 words, counts = _words_of(batch.column("text"))
                 ends = np.cumsum(counts)
                 at, pair = table.find(words)
-                n = np.diff(first_seed)[pair]
-                seed = np.arange(int(n.sum())) + np.repeat(first_seed[pair] - np.cumsum(n) + n, n)
-                doc = np.searchsorted(ends, np.repeat(at, n), "right")
-                start = np.repeat(at, n) - (ends - counts)[doc] - seed_place[seed]
-                passages, hits = np.unique(np.stack([doc, seed_item[seed], start // STEP], axis=1), axis=0, return_counts=True)
                 best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for (doc, k, step), n in zip(passages.tolist(), hits.tolist()):
-                    item, search, begin = item_words[k], searches[k], int(ends[doc] - counts[doc])
-                    low = begin + max(0, STEP * step - search.added)
-                    high = min(int(ends[doc]), begin + STEP * (step + 1) + len(item) + search.added)
-                    inside = pair[slice(*np.searchsorted(at, (low, high)))]
-                    near[inside] = True
-                    kept = np.count_nonzero(near[item_pairs[k]])
-                    near[inside] = False
-                    if kept >= search.kept and (score := alignment_score(item, words[low:high])) >= search.least:
-                        best[doc, k] = max(best.get((doc, k), (0.0, 0, 0)), (score, n, -step))
+                seeding = np.flatnonzero(seeds_of[pair])
+                portion = np.cumsum(seeds_of[pair[seeding]]) // PASSAGES_AT_ONCE
+                for own in np.split(seeding, np.flatnonzero(np.diff(portion)) + 1):
+                    n = seeds_of[pair[own]]
+                    seed = np.arange(int(n.sum())) + np.repeat(first_seed[pair[own]] - np.cumsum(n) + n, n)
+                    doc = np.searchsorted(ends, np.repeat(at[own], n), "right")
+                    start = np.repeat(at[own], n) - (ends - counts)[doc] - seed_place[seed]
+                    passages, hits = np.unique(np.stack([doc, seed_item[seed], start // STEP], axis=1), axis=0, return_counts=True)
+                    for (doc, k, step), n in zip(passages.tolist(), hits.tolist()):
+                        item, search, begin = item_words[k], searches[k], int(ends[doc] - counts[doc])
+                        low = begin + max(0, STEP * step - search.added)
+                        high = min(int(ends[doc]), begin + STEP * (step + 1) + len(item) + search.added)
+                        inside = pair[slice(*np.searchsorted(at, (low, high)))]
+                        near[inside] = True
+                        kept = np.count_nonzero(near[item_pairs[k]])
+                        near[inside] = False
+                        if kept >= search.kept and (score := alignment_score(item, words[low:high])) >= search.least:
+                            best[doc, k] = max(best.get((doc, k), (0.0, 0, 0)), (score, n, -step))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").take(pa.array([doc for doc, _ in best], pa.int64())),
                      pa.array([ids[k] for _, k in best], pa.int64()),
@@ -171,6 +186,19 @@ def _items_in(docs: DataFrame, items: list[Row], least: float) -> DataFrame:
     return docs.mapInArrow(run, "doc long, item long, score double, near_word long")
 
 
+def _portions(rows: Iterable[Row]) -> Iterator[list[Row]]:
+    """Test items in lists of about WORDS_A_PASS words; only one list is held at a time."""
+    portion, room = [], WORDS_A_PASS
+    for row in rows:
+        room -= len(row.text) // 2 + 1
+        if room < 0 and portion:
+            yield portion
+            portion, room = [], WORDS_A_PASS - len(row.text) // 2 - 1
+        portion.append(row)
+    if portion:
+        yield portion
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                  item: str = "item_id", least: float = 0.5) -> DataFrame:
     """``key``, ``item``, ``score``, ``near_word``: documents that hold a test item.
@@ -182,18 +210,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     portions of WORDS_A_PASS words, so any number is fine.
     """
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    portions: list[list[Row]] = [[]]
-    room = WORDS_A_PASS
     rows = benchmark.where(F.col(text).rlike("[^\\x20\\x09-\\x0D]")).select(
         F.col(item).cast("long").alias("item"), F.col(text).alias("text")).distinct().orderBy("item", "text")
-    for row in rows.toLocalIterator():
-        room -= len(row.text) // 2 + 1
-        if room < 0 and portions[-1]:
-            portions.append([])
-            room = WORDS_A_PASS
-        portions[-1].append(row)
     found = None
-    for portion in filter(None, portions):
+    for portion in _portions(rows.toLocalIterator()):
         part = stored(_items_in(source, portion, least), "contaminated")
         found = part if found is None else found.union(part)
     if found is None:

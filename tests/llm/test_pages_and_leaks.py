@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -68,6 +70,17 @@ def test_very_short_items_are_found_unedited_inside_documents(spark):
         (0, 0): 1, (0, 1): 1, (0, 2): 1, (1, 0): 1, (2, 0): 1, (3, 0): 1}
 
 
+def test_questions_that_share_their_common_words(spark):
+    """Made-up questions: each is found by its own words, so the shared pair opens no passages."""
+    question = lambda k: f"size{k} is the age{k} name{k} year{k}"
+    filler = " ".join(f"this is the text{i} and" for i in range(300))
+    texts = [f"{filler} {question(k)} {filler}" if k % 10 == 0 else filler for k in range(200)]
+    begun = time.monotonic()
+    found = leaks(spark, texts, map(question, range(10_000)))
+    assert found == {(k, k): 1 for k in range(0, 200, 10)}
+    assert time.monotonic() - begun < 60
+
+
 @pytest.fixture(scope="module")
 def texts_of(spark):
     field = html_extraction.fit(html_extraction.example_pages())
