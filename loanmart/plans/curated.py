@@ -24,6 +24,8 @@ an account with a third of all rows does not land in one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +43,15 @@ def tag_source(df: DataFrame, source_system: str) -> DataFrame:
     return df.withColumn("source_system", F.lit(source_system))
 
 
-def structured_union(term: DataFrame, facility: DataFrame) -> DataFrame:
-    """Both structured loan tables as one, tagged with their source system."""
-    return (tag_source(term, schemas.SOURCE_SYSTEMS["term"])
-            .unionByName(tag_source(facility, schemas.SOURCE_SYSTEMS["facility"]),
-                         allowMissingColumns=True)
-            .select("source_system", *schemas.LOAN_COLUMNS))
+def structured_union(term: DataFrame, facility: DataFrame, others: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """All structured loan tables as one, tagged with their source system.
+
+    ``others`` holds the tables of further lending systems by their names.
+    """
+    union = tag_source(term, schemas.SOURCE_SYSTEMS["term"])
+    for system, table in {schemas.SOURCE_SYSTEMS["facility"]: facility, **(others or {})}.items():
+        union = union.unionByName(tag_source(table, system), allowMissingColumns=True)
+    return union.select("source_system", *schemas.LOAN_COLUMNS)
 
 
 def loan_day_rows(rows: DataFrame, source_system: str) -> DataFrame:
@@ -126,6 +131,11 @@ def derive_account_owners(loans: DataFrame) -> DataFrame:
         .select(*schemas.TBL_ACCOUNT_COLUMNS)
 
 
+def loans_of_system(loans: DataFrame, exposure: str = "loan_amount") -> DataFrame:
+    """Curated rows of one further lending system, with the column ``exposure`` as exposure."""
+    return loans.withColumn("exposure_amount", F.col(exposure)).select(*schemas.TBL_LOAN_COLUMNS)
+
+
 def curated_loans(term: DataFrame, facility: DataFrame, exposure_basis: str = "limit") -> DataFrame:
     """Both structured loan tables stacked, with ``exposure_amount``.
 
@@ -161,12 +171,6 @@ def source_tagged_loans(term: DataFrame, facility: DataFrame) -> DataFrame:
                                  F.col("loan_amount").alias("exposure_amount"))))
 
 
-def curated_account_loans(term: DataFrame, facility: DataFrame) -> DataFrame:
-    """The account-to-loan bridge: one row per structured row, null accounts included."""
-    cols = schemas.TBL_ACCOUNT_LOAN_COLUMNS
-    return term.select(*cols).unionByName(facility.select(*cols))
-
-
 def latest_customer_records(records: DataFrame) -> DataFrame:
     """Newest delivered record per customer (``records`` carry landing columns)."""
     return latest_per_key(records, ["customer_id"], list(structured.RECORD_ORDER),

@@ -12,8 +12,9 @@ merged into their previous version.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,25 +48,34 @@ class LoanMart:
     """Structured, curated and report layers over one landing folder."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, root: str | None = None,
-                 params: RunParams | None = None, through: dt.date | None = None):
-        """``through`` limits the feeds to files delivered up to that date (a run on that day)."""
+                 params: RunParams | None = None, through: dt.date | None = None,
+                 systems: Sequence[tuple[schemas.LendingSystem, DataFrame, DataFrame]] = ()):
+        """``through`` limits the feeds to files delivered up to that date (a run on that day).
+
+        ``systems`` adds further lending systems, each followed by its loan feed and its client feed.
+        """
         self.spark = spark
         self.landing_dir = landing_dir
         self.through = through
         self.root = root or new_run_folder(spark, "mart")
         self.store = TableStore(spark, self.root)
         self.params = params or RunParams()
+        self._systems = {system.table: system for system, _, _ in systems}
+        self._system_feeds = {system.table: (loans, clients) for system, loans, clients in systems}
+        #: Structured loan tables with the source system of each.
+        self._sources = {name: source for name, (_, source) in LOAN_TABLES.items()}
+        self._sources |= {name: system.name for name, system in self._systems.items()}
         self._tables: dict[str, DataFrame] = {}
         #: The structured loan tables as earlier runs left them, and their high-water marks.
-        self._before = {name: self.store.read(name) for name in LOAN_TABLES}
-        self._marks = {name: self.store.high_water(name) for name in LOAN_TABLES}
+        self._before = {name: self.store.read(name) for name in self._sources}
+        self._marks = {name: self.store.high_water(name) for name in self._sources}
 
     # -- feeds ---------------------------------------------------------------
     def feed(self, name: str) -> DataFrame:
-        df = read_feed(self.spark, self.landing_dir, name)
-        if self.through is not None:
-            df = df.where(F.col("delivery_date") <= F.lit(self.through))
-        return df
+        return self._delivered(read_feed(self.spark, self.landing_dir, name))
+
+    def _delivered(self, feed: DataFrame) -> DataFrame:
+        return feed if self.through is None else feed.where(F.col("delivery_date") <= F.lit(self.through))
 
     def feeds(self) -> dict[str, DataFrame]:
         return {name: self.feed(name) for name in schemas.FEEDS}
@@ -80,25 +90,46 @@ class LoanMart:
     def facility_rows(self) -> DataFrame:
         return structured.conform_facilities(self.feed("facility_feed"))
 
+    def _customer_rows(self) -> DataFrame:
+        """Conformed customer records of the customer feed and of further lending systems."""
+        rows = structured.conform_customers(self.feed("customer_feed"))
+        for name, system in self._systems.items():
+            clients = self._delivered(self._system_feeds[name][1])
+            rows = rows.unionByName(structured.conform(clients, system.client_columns, schemas.CUSTOMER_DEMOGRAPHICS))
+        return rows
+
     def customer_records(self) -> DataFrame:
         """Conformed customer records with a key, repeated rows once, landing columns kept."""
-        return (structured.conform_customers(self.feed("customer_feed"))
+        return (self._customer_rows()
                 .where(F.col("customer_id").isNotNull())
                 .dropDuplicates(["source_file", "line_no"]))
 
-    def _day_rows_of(self, source: str) -> DataFrame:
+    def _loan_rows(self, name: str, after: dt.date | None = None) -> DataFrame:
+        """Conformed records behind one structured loan table, of files delivered after a date.
+
+        The date is a plain value in the filter, so it reaches the scan: a
+        daily run reads the new day's records only.
+        """
+        system = self._systems.get(name)
+        rows = self._delivered(self._system_feeds[name][0]) if system else self.feed(LOAN_TABLES[name][0])
+        if after is not None:
+            rows = rows.where(F.col("delivery_date") > F.lit(after))
+        if system:
+            return structured.conform(rows, system.loan_columns, schemas.SYS_B)
+        return (structured.conform_term_loans if name == "sys_a_loan_trans" else structured.conform_facilities)(rows)
+
+    def _day_rows_of(self, name: str) -> DataFrame:
         """One loan feed parsed once per run: per loan and delivery date, the winning record.
 
         Kept for the run (memory, spilling to disk) rather than written: the
         structured load, the masters and the histories reuse it, and a lost
         block is recomputed from the feed.
         """
-        name = f"loan_day_rows_{source}"
-        if name not in self._tables:
-            rows = self.term_rows if source == schemas.SOURCE_SYSTEMS["term"] else self.facility_rows
-            self._tables[name] = curated.loan_day_rows(rows(), source).persist(
+        kept = f"loan_day_rows_{name}"
+        if kept not in self._tables:
+            self._tables[kept] = curated.loan_day_rows(self._loan_rows(name), self._sources[name]).persist(
                 StorageLevel.MEMORY_AND_DISK)
-        return self._tables[name]
+        return self._tables[kept]
 
     def release(self) -> None:
         """Drop what this run keeps in memory; stored tables stay."""
@@ -107,45 +138,38 @@ class LoanMart:
                 df.unpersist()
 
     def loan_day_rows(self) -> DataFrame:
-        """Day rows of both loan feeds."""
-        return (self._day_rows_of(schemas.SOURCE_SYSTEMS["term"])
-                .unionByName(self._day_rows_of(schemas.SOURCE_SYSTEMS["facility"])))
+        """Day rows of all loan feeds."""
+        return reduce(DataFrame.unionByName, map(self._day_rows_of, self._sources))
 
     def _new_rows(self, name: str) -> DataFrame:
-        """Conformed records of one loan feed that this run loads.
-
-        The stored mark is a plain date in the filter, so it reaches the scan:
-        a daily run reads the new day's records only.
-        """
-        feed, source = LOAN_TABLES[name]
-        rows = self.feed(feed)
-        if self._marks[name] is not None:
-            rows = rows.where(F.col("delivery_date") > F.lit(self._marks[name]))
-        conform = structured.conform_term_loans if feed == "term_loan_feed" else structured.conform_facilities
-        return conform(rows)
+        """Conformed records of one loan feed that this run loads."""
+        return self._loan_rows(name, self._marks[name])
 
     def _new_day_rows(self, name: str) -> DataFrame:
         """Day rows of the records that this run loads; on a first load all of them."""
-        source = LOAN_TABLES[name][1]
         if self._marks[name] is None:
-            return self._day_rows_of(source)
-        return curated.loan_day_rows(self._new_rows(name), source)
+            return self._day_rows_of(name)
+        return curated.loan_day_rows(self._new_rows(name), self._sources[name])
 
     def _deciding_versions(self) -> DataFrame:
         """Loan versions that the account master follows from: those of loaded records only."""
         if all(table is None for table in self._before.values()):
             return self.loan_versions()
-        new = self._new_day_rows("sys_a_loan_trans").unionByName(self._new_day_rows("sys_b_loan_trans"))
+        new = reduce(DataFrame.unionByName, map(self._new_day_rows, self._sources))
         empty = self.spark.createDataFrame([], new.select(*schemas.LOAN_COLUMNS).schema)
-        before = curated.structured_union(*(empty if t is None else t for t in self._before.values()))
-        return curated.touched_versions(before, new)
+        return curated.touched_versions(
+            self._union_of({name: empty if t is None else t for name, t in self._before.items()}), new)
+
+    def _union_of(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        others = {system.name: tables[name] for name, system in self._systems.items()}
+        return curated.structured_union(tables["sys_a_loan_trans"], tables["sys_b_loan_trans"], others)
 
     def loan_versions(self) -> DataFrame:
         return curated.loan_versions(self.loan_day_rows())
 
     def facility_versions(self) -> DataFrame:
         """Versions of the facility feed's loans alone."""
-        return curated.loan_versions(self._day_rows_of(schemas.SOURCE_SYSTEMS["facility"]))
+        return curated.loan_versions(self._day_rows_of("sys_b_loan_trans"))
 
     # -- storage helpers -------------------------------------------------------
     def _build(self, name: str, make: Callable[[DataFrame | None], dict[str, DataFrame]]) -> DataFrame:
@@ -174,10 +198,13 @@ class LoanMart:
         """Structured facilities, one current row per facility."""
         return self._loan_table("sys_b_loan_trans", schemas.LOAN_COLUMNS)
 
+    def system_loans(self) -> dict[str, DataFrame]:
+        """Structured loan tables of further lending systems, by table name."""
+        return {name: self._loan_table(name, schemas.LOAN_COLUMNS) for name in self._systems}
+
     def customer_demographics(self) -> DataFrame:
         return self._build("customer_demographics", lambda _prev: {
-            "customer_demographics": structured.structured_customers(
-                structured.conform_customers(self.feed("customer_feed")))})
+            "customer_demographics": structured.structured_customers(self._customer_rows())})
 
     def country_ref(self) -> DataFrame:
         return self._build("country_ref", lambda _prev: {
@@ -188,19 +215,25 @@ class LoanMart:
             "country_state_ref": structured.structured_states(self.lookup("state_lookup"))})
 
     def structured_loans(self) -> DataFrame:
-        """Both structured loan tables tagged with ``source_system``."""
-        return curated.structured_union(self.sys_a(), self.sys_b())
+        """All structured loan tables tagged with ``source_system``."""
+        return self._union_of({"sys_a_loan_trans": self.sys_a(), "sys_b_loan_trans": self.sys_b(), **self.system_loans()})
 
     # -- curated layer -------------------------------------------------------
     def tbl_loan(self, exposure_basis: str = "limit") -> DataFrame:
         name = "tbl_loan" if exposure_basis == "limit" else f"tbl_loan_{exposure_basis}"
-        return self._build(name, lambda _prev: {
-            name: curated.curated_loans(self.sys_a(), self.sys_b(), exposure_basis)})
+
+        def make(_previous):
+            loans = curated.curated_loans(self.sys_a(), self.sys_b(), exposure_basis)
+            for table, rows in self.system_loans().items():
+                drawn = exposure_basis == "utilized" and "utilized_amount" in self._systems[table].loan_columns
+                loans = loans.unionByName(curated.loans_of_system(rows, "utilized_amount" if drawn else "loan_amount"))
+            return {name: loans}
+        return self._build(name, make)
 
     def tbl_account_loan(self) -> DataFrame:
         """The bridge, stored ordered by account and origination date."""
         return self._build("tbl_account_loan", lambda _prev: {
-            "tbl_account_loan": curated.curated_account_loans(self.sys_a(), self.sys_b())
+            "tbl_account_loan": self.structured_loans().select(*schemas.TBL_ACCOUNT_LOAN_COLUMNS)
             .orderBy(F.asc_nulls_last("account_id"), F.asc_nulls_last("origination_date"))})
 
     def tbl_account(self, mode: str = "upsert") -> DataFrame:

@@ -16,8 +16,11 @@ equal in ``source_file`` and ``line_no`` — count once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanmart import schemas
 from loanmart.functions import clean_text, parse_clean, trimmed, utc_wall_time
@@ -37,53 +40,38 @@ def _landing(df: DataFrame) -> list:
     ]
 
 
-def _clean(feed: DataFrame, feed_name: str) -> DataFrame:
-    return clean_text(feed, schemas.FEEDS[feed_name].value_columns)
+def conform(feed: DataFrame, columns: Mapping[str, str], target: StructType) -> DataFrame:
+    """Feed rows under the canonical names and types of ``target`` (no dedup).
+
+    ``columns`` says which delivered column holds each canonical one. Text is
+    trimmed and typed fields are parsed; canonical columns that the feed lacks
+    are null.
+    """
+    c = clean_text(feed, columns.values())
+
+    def value(field):
+        if field.name not in columns:
+            return F.lit(None).cast(field.dataType)
+        kind = schemas.PARSED_AS.get(field.dataType)
+        return parse_clean(columns[field.name], kind) if kind else F.col(columns[field.name])
+
+    values = [value(field).alias(field.name) for field in target.fields if field not in schemas.AUDIT]
+    return c.select(*values, *_landing(c))
 
 
 def conform_term_loans(feed: DataFrame) -> DataFrame:
     """Term-loan feed rows with canonical names and parsed values (no dedup)."""
-    c = _clean(feed, "term_loan_feed")
-    return c.select(
-        "loan_id", "account_id", "customer_id",
-        parse_clean("origination_date", "date").alias("origination_date"),
-        "loan_product",
-        parse_clean("loan_amount", "money").alias("loan_amount"),
-        F.lit(None).cast(schemas.MONEY).alias("utilized_amount"),
-        parse_clean("interest_rate", "rate").alias("interest_rate"),
-        parse_clean("term_months", "whole").alias("term_months"),
-        *_landing(c),
-    )
+    return conform(feed, schemas.TERM_LOAN_MAPPING, schemas.SYS_B)
 
 
 def conform_facilities(feed: DataFrame) -> DataFrame:
     """Facility feed rows renamed to the loan schema; rate and term are null."""
-    c = _clean(feed, "facility_feed")
-    return c.select(
-        F.col("facility_id").alias("loan_id"),
-        F.col("acct_id").alias("account_id"),
-        "customer_id",
-        parse_clean("open_date", "date").alias("origination_date"),
-        F.col("product_type").alias("loan_product"),
-        parse_clean("credit_limit", "money").alias("loan_amount"),
-        parse_clean("utilized_amount", "money").alias("utilized_amount"),
-        F.lit(None).cast(schemas.RATE).alias("interest_rate"),
-        F.lit(None).cast("int").alias("term_months"),
-        *_landing(c),
-    )
+    return conform(feed, schemas.FACILITY_MAPPING, schemas.SYS_B)
 
 
 def conform_customers(feed: DataFrame) -> DataFrame:
     """Customer feed rows renamed to the demographics schema (no dedup)."""
-    c = _clean(feed, "customer_feed")
-    return c.select(
-        F.col("cust_code").alias("customer_id"),
-        F.col("company_name").alias("customer_name"),
-        F.col("sector").alias("customer_industry"),
-        F.col("nation").alias("customer_country_cd"),
-        F.col("st").alias("customer_state_cd"),
-        *_landing(c),
-    )
+    return conform(feed, schemas.CUSTOMER_MAPPING, schemas.CUSTOMER_DEMOGRAPHICS)
 
 
 def blank_key_rows(conformed: DataFrame, key: str = "loan_id") -> DataFrame:

@@ -8,6 +8,7 @@ parsed), the declared text lengths, and the column holding the record key.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -139,5 +140,47 @@ REPORT_COLUMNS = ["origination_month", "us_region", "industry", "loan_product",
                   "total_exposure", "avg_exposure", "unique_customers", "batch_date",
                   "ingestion_ts"]
 
+#: How delivered text is parsed into each typed column of a structured table.
+PARSED_AS = {T.DateType(): "date", MONEY: "money", RATE: "rate", T.IntegerType(): "whole"}
+
+#: Canonical column -> delivered column, per feed.
+TERM_LOAN_MAPPING = {c: c for c in TERM_LOAN_FEED.value_columns}
+FACILITY_MAPPING = {"loan_id": "facility_id", "account_id": "acct_id", "customer_id": "customer_id",
+                    "origination_date": "open_date", "loan_product": "product_type", "loan_amount": "credit_limit",
+                    "utilized_amount": "utilized_amount"}
+CUSTOMER_MAPPING = {"customer_id": "cust_code", "customer_name": "company_name", "customer_industry": "sector",
+                    "customer_country_cd": "nation", "customer_state_cd": "st"}
+
 #: Source system names carried by rows of each loan feed.
 SOURCE_SYSTEMS = {"term": "loan_sys_a", "facility": "loan_sys_b"}
+
+
+@dataclass(frozen=True)
+class LendingSystem:
+    """A further lending system, described by where it delivers each canonical column.
+
+    Its feeds carry raw text values and the landing columns. Rows are tagged
+    with ``name`` and stored in ``<name>_trans``. A loan's exposure is its
+    ``loan_amount``; by drawn amounts it is ``utilized_amount``, if the system
+    delivers that.
+    """
+
+    name: str
+    #: canonical loan column -> delivered column of the loan feed
+    loan_columns: Mapping[str, str]
+    #: canonical customer column -> delivered column of the client feed
+    client_columns: Mapping[str, str]
+
+    def __post_init__(self):
+        if self.name in SOURCE_SYSTEMS.values():
+            raise ValueError(f"{self.name!r} is the name of another lending system")
+        for columns, known, key in ((self.loan_columns, LOAN_COLUMNS, "loan_id"),
+                                    (self.client_columns, CUSTOMER_COLUMNS, "customer_id")):
+            if unknown := set(columns) - set(known[:-len(AUDIT)]):
+                raise ValueError(f"{self.name}: not canonical columns: {sorted(unknown)}")
+            if key not in columns:
+                raise ValueError(f"{self.name}: nothing is mapped to {key}")
+
+    @property
+    def table(self) -> str:
+        return f"{self.name}_trans"
