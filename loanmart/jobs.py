@@ -261,6 +261,12 @@ def layer_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
                                          m.tbl_account_loan())
 
 
+def layer_row_differences(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rows in which the curated loan table and bridge differ from the structured layer."""
+    m = _mart(spark, landing_dir)
+    return violations.layer_row_differences(m.structured_loans(), m.tbl_loan(), m.tbl_account_loan())
+
+
 def account_derivation_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Master accounts no current loan names, and loan accounts missing from the master."""
     m = _mart(spark, landing_dir)
@@ -298,7 +304,9 @@ def landing_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def late_file_detection(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Files that landed after a file of a later delivery date of the same feed."""
-    return landing.late_files(landing.files_of(_mart(spark, landing_dir).feeds()))
+    m = _mart(spark, landing_dir)
+    files = m.store.commit({"landed_files": landing.files_of(m.feeds())}, mark_column=None)["landed_files"]
+    return landing.late_files(files)
 
 
 def missing_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -66,16 +66,17 @@ def insert_new_keys(target: DataFrame | None, batch: DataFrame, keys: Sequence[s
 
 
 def merge_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
-                 update_columns: Sequence[str]) -> DataFrame:
+                 update_columns: Sequence[str], unique_source: bool = False) -> DataFrame:
     """Upsert ``source`` into ``target`` by ``keys``.
 
     Matched rows take every ``update_columns`` value from the source, nulls
     included (a presence flag decides, never ``coalesce``); unmatched source
     rows are inserted with their keys; target-only rows stay. Source rows with
-    a null or repeated key are rejected first.
+    a null or repeated key are rejected first; ``unique_source`` says that the
+    source was grouped by its keys, so only null keys are looked for.
     """
     keys = list(keys)
-    source = reject_bad_keys(source, keys)
+    source = source.dropna(subset=keys) if unique_source else reject_bad_keys(source, keys)
     if target is None:
         return source
     update_columns = list(update_columns)

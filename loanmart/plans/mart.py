@@ -243,7 +243,7 @@ class LoanMart:
             derived = curated.accounts_from_versions(self._deciding_versions(), mode)
             if mode == "upsert":
                 nxt = merge_upsert(previous, derived, ["account_id"],
-                                   ["customer_id", "batch_date", "ingestion_ts"])
+                                   ["customer_id", "batch_date", "ingestion_ts"], unique_source=True)
             else:
                 nxt = insert_new_keys(previous, derived, ["account_id"])
             return {name: nxt}
@@ -257,7 +257,7 @@ class LoanMart:
                                                self.country_ref(), mode)
             if mode == "upsert":
                 nxt = merge_upsert(previous, chosen, ["customer_id"],
-                                   [c for c in schemas.TBL_CUSTOMER_COLUMNS if c != "customer_id"])
+                                   [c for c in schemas.TBL_CUSTOMER_COLUMNS if c != "customer_id"], unique_source=True)
             else:
                 nxt = insert_new_keys(previous, chosen, ["customer_id"])
             return {name: nxt}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart import schemas
+from loanmart.operators.compare import unmatched_rows
 from loanmart.plans import quality, report
 
 
@@ -178,6 +179,21 @@ def layer_completeness(loans_union: DataFrame, tbl_loan: DataFrame, tbl_customer
                 F.concat_ws("|", "account_id", "loan_id").alias("key_value"))))
 
 
+def layer_row_differences(loans_union: DataFrame, tbl_loan: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Rows of the loan table and the bridge that the structured layer doesn't hold, or holds more or less often.
+
+    None as long as both curated tables were built from the structured tables as
+    they stand now. The loan table is compared with credit limits as exposure.
+    """
+    held = loans_union.withColumn("exposure_amount", F.col("loan_amount"))
+    parts = [unmatched_rows(held.select(*columns), table.select(*columns), ["loan_id"]).withColumn("table_name", F.lit(name))
+             for name, table, columns in (("tbl_loan", tbl_loan, schemas.TBL_LOAN_COLUMNS),
+                                          ("tbl_account_loan", bridge, schemas.TBL_ACCOUNT_LOAN_COLUMNS))]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select(
+        "table_name", "loan_id", "account_id", "origination_date", "loan_product", "exposure_amount", "batch_date",
+        F.col("left_copies").alias("structured_rows"), F.col("right_copies").alias("curated_rows"))
+
+
 def account_derivation_check(accounts: DataFrame, loans_union: DataFrame) -> DataFrame:
     master = accounts.select(F.col("account_id").alias("m"))
     named = loans_union.where(F.col("account_id").isNotNull()).select(F.col("account_id").alias("n")).distinct()

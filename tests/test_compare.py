@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from loanmart.operators.compare import differing_values
+import datetime as dt
+import random
+from collections import Counter
+
+from loanmart.operators.compare import differing_values, unmatched_rows
+from loanmart.plans import violations
+from loanmart.plans.mart import LoanMart
+
+from test_daily import CUSTOMERS, FACILITY, TERM, write_landing
 
 
 def rows(spark, *values):
@@ -19,3 +27,32 @@ def test_differences_by_hand(spark):
     assert {tuple(r) for r in differing_values(a, b, ["id", "part"]).collect()} == expected
     assert {(k, c, y, x) for k, c, x, y in differing_values(b, a, ["id", "part"]).collect()} == expected
     assert differing_values(a, a, ["id", "part"]).collect() == []
+
+
+def test_unmatched_rows_against_counting(spark):
+    # Made-up rows: nulls, repeated rows and values that move to the next column.
+    draw = random.Random(5)
+    row = lambda: (draw.choice([None, *range(40)]), draw.choice([None, "a", "b"]), draw.choice([None, "a", "b"]))
+    left = [row() for _ in range(300)]
+    right = left[20:] + [(k, b, a) for k, a, b in left[:15]] + [left[30]] * 2
+    draw.shuffle(right)
+    a, b = (spark.createDataFrame(rows, "k int, x string, y string") for rows in (left, right))
+    have, want = Counter(left), Counter(right)
+    expected = {(*r, have[r], want[r]) for r in have | want if have[r] != want[r]}
+    for ranges in (1, 7, 65_536):
+        assert {tuple(r) for r in unmatched_rows(a, b, ["k"], ranges).collect()} == expected
+    assert unmatched_rows(a, a.orderBy("y"), ["k"]).collect() == []
+    moved = spark.createDataFrame([(1, "a", None)], a.schema), spark.createDataFrame([(1, None, "a")], a.schema)
+    assert unmatched_rows(*moved, ["k"]).count() == 2
+
+
+def test_a_curated_layer_left_behind(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    write_landing(spark, landing, TERM, FACILITY, CUSTOMERS)
+    old, new = LoanMart(spark, landing, through=dt.date(2025, 1, 2)), LoanMart(spark, landing)
+    found = violations.layer_row_differences(new.structured_loans(), old.tbl_loan(), old.tbl_account_loan()).collect()
+    late = {r.loan_id for r in new.tbl_loan().collect()} - {r.loan_id for r in old.tbl_loan().collect()}
+    assert late and {(r.table_name, r.loan_id, r.structured_rows, r.curated_rows) for r in found} == \
+        {(table, loan, 1, 0) for table in ("tbl_loan", "tbl_account_loan") for loan in late}
+    assert violations.layer_row_differences(new.structured_loans(), new.tbl_loan(), new.tbl_account_loan()).collect() == []
+    old.release(), new.release()
