@@ -25,6 +25,8 @@ FOCUS = 3
 SLACK = 1e-4
 #: Above this share of a bucket, scoring all its rows is quicker than picking some.
 PICKED_SHARE = 0.25
+#: Queries that a task holds while it goes through its buckets, in bytes of their vectors.
+HELD_BYTES = 1 << 25
 
 BUCKET = "bucket int, dtype string, ids binary, labels binary, vectors binary, lists binary"
 
@@ -142,25 +144,29 @@ def _search(same_label: bool, most: int):
     return run
 
 
-def _best(queries: DataFrame, packed: DataFrame, last: int, same_label: bool, most: int) -> DataFrame:
+def _best(queries: DataFrame, packed: DataFrame, last: int, width: int, same_label: bool, most: int) -> DataFrame:
     """For each ``query, positive``: its best ``most`` rows with a score from ``low`` to ``high``."""
     queries = stored(queries, "queries")
     count = queries.count()
-
-    def found(asked: DataFrame, first: int, end: int) -> DataFrame:
-        everywhere = chunks(asked, count).withColumn("bucket", F.explode(F.sequence(F.lit(first), F.lit(end - 1))))
-        return everywhere.join(packed, "bucket").select("queries", "dtype", "ids", "labels", "vectors", "lists").mapInArrow(
+    files = 1 + 8 * width * count // HELD_BYTES
+
+    def found(asked: DataFrame, end: int) -> DataFrame:
+        # Every query meets every bucket, so tasks read both from their files: a join by bucket
+        # would first copy the queries once per bucket, and send the copies through the driver.
+        asked = stored(chunks(asked, count).select("queries").coalesce(files), "query-chunks")
+        return packed.where(F.col("bucket") < end).hint("shuffle_replicate_nl").crossJoin(asked).select(
+            "queries", "dtype", "ids", "labels", "vectors", "lists").mapInArrow(
             _search(same_label, most), "query long, positive long, id long, score long")
 
     if last > 1:
         # The best rows of the first buckets say what rows of the others must reach. With as many
         # buckets as the root of their number, both searches return about equally few rows.
-        first = best_rows(found(queries, 0, round(last**0.5)), ["query", "positive"], most)
+        first = best_rows(found(queries, round(last**0.5)), ["query", "positive"], most)
         reached = first.groupBy("query", "positive").agg(
             F.count("*").alias("n"), F.min("score").alias("reached")).where(F.col("n") >= most).drop("n")
         queries = queries.join(reached, ["query", "positive"], "left").withColumn(
             "low", F.greatest("low", F.col("reached").cast("double"))).drop("reached")
-    return best_rows(found(queries, 0, last), ["query", "positive"], most)
+    return best_rows(found(queries, last), ["query", "positive"], most)
 
 
 def mine(table: DataFrame, is_anchor: Column, key: str = "vec_id", vector: str = "embedding", label: str = "label",
@@ -180,15 +186,16 @@ def mine(table: DataFrame, is_anchor: Column, key: str = "vec_id", vector: str =
     rows = whole.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
     count, width, longest = rows.agg(
         F.count("*"), F.max(F.size("vector")), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
-    packed, last = buckets(rows.drop("_anchor"), count, width or 0, (longest or 0)**0.5)
+    width = width or 0
+    packed, last = buckets(rows.drop("_anchor"), count, width, (longest or 0)**0.5)
     anchors = rows.where("_anchor").dropDuplicates(["id"]).select(F.col("id").alias("query"), "label", "vector")
     endless = F.lit(float("inf"))
     pairs = stored(_best(anchors.select("*", F.lit(0).cast("long").alias("positive"), (-endless).alias("low"), endless.alias("high")),
-                         packed, last, True, positives).select("query", F.col("id").alias("positive"),
+                         packed, last, width, True, positives).select("query", F.col("id").alias("positive"),
                                                                F.col("score").alias("positive_score")), "positives")
     limits = anchors.join(pairs, "query").select(
         "query", "label", "vector", "positive", F.ceil(F.col("positive_score") * low / 100).cast("double").alias("low"),
         F.floor(F.col("positive_score") * high / 100).cast("double").alias("high")).where("low <= high")
-    return _best(limits, packed, last, False, negatives).join(pairs, ["query", "positive"]).select(
+    return _best(limits, packed, last, width, False, negatives).join(pairs, ["query", "positive"]).select(
         F.col("query").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank",
         F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -52,6 +52,15 @@ def test_hard_negatives_equal_those_of_all_pairs(spark, monkeypatch, kind):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_queries_are_not_copied_for_each_bucket(spark, monkeypatch):
+    """Copies would outgrow the table, and Spark, not knowing their number, would broadcast them."""
+    monkeypatch.setattr(hard_negatives, "BLOCK_BYTES", 1 << 14)
+    found = hard_negatives.mine(spark.createDataFrame(built_vectors("unit"), SCHEMA), F.col("vec_id") % 10 == 0)
+    plan = found._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan
+    assert "explode(" not in plan
+
+
 def test_ranges_leave_few_rows_to_score():
     """In bundled data most rows are ruled out by the sorted lists alone."""
     draw = np.random.default_rng(2)
