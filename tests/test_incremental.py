@@ -14,6 +14,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from loanmart import schemas
+from loanmart.operators import frequent_values
 from loanmart.plans import curated, history, landing, structured
 
 from rows import facility_feed, facility_row
@@ -139,6 +140,23 @@ def test_account_master_and_history_match_daily_runs(spark, draws):
     assert got_history == versions_of(owners)
 
 
+def test_versions_of_a_whole_feed_match_its_day_rows(spark):
+    # F0 holds half of all records; some records come twice, some lack their dates.
+    rows = [facility_row("F0" if k % 2 else f"F{k}", f"A{k % 7}", f"C{k}", 1 + k % 5, line=k, landed_hour=k % 24) for k in range(2000)]
+    rows += rows[:50] + [(*r[:-2], None, None) for r in rows[:60:3]] + [(None, *r[1:]) for r in rows[:3]]
+    conformed = structured.conform_facilities(facility_feed(spark, rows).repartition(5))
+    versions = curated.loan_versions(curated.loan_day_rows(conformed, "loan_sys_b"))
+    found = curated.feed_versions(conformed, "loan_sys_b")
+    assert sorted(found.columns) == sorted(versions.columns)
+    assert ordered(found.select(versions.columns).collect()) == ordered(versions.collect())
+
+
+def test_frequent_values_miss_none(spark):
+    rows = spark.range(20000).selectExpr("CASE WHEN id % 50 = 0 THEN 'often' WHEN id % 3 > 0 THEN CAST(id AS STRING) END AS v")
+    found = frequent_values(rows.repartition(7), "v", 0.01)
+    assert "often" in found and len(found) <= 100 and None not in found
+
+
 @settings(max_examples=6, **FAST)
 @given(st.lists(record, min_size=1, max_size=25))
 def test_daily_batches_equal_one_load_and_replay_is_a_no_op(spark, draws):
