@@ -151,6 +151,14 @@ def test_versions_of_a_whole_feed_match_its_day_rows(spark):
     assert ordered(found.select(versions.columns).collect()) == ordered(versions.collect())
 
 
+def test_versions_of_an_earlier_day_follow_from_later_ones(spark):
+    rows = [facility_row(f"F{k % 9}", f"A{k % 4}", f"C{k}", 1 + k % 6, line=k) for k in range(60)]
+    rows = structured.conform_facilities(facility_feed(spark, rows + [(*rows[0][:-2], None, None)]))
+    day = dt.date(2025, 1, 3)
+    found = curated.versions_through(curated.feed_versions(rows, "loan_sys_b"), day)
+    assert ordered(found.collect()) == ordered(curated.feed_versions(rows.where(rows.delivery_date <= day), "loan_sys_b").collect())
+
+
 def test_frequent_values_miss_none(spark):
     rows = spark.range(20000).selectExpr("CASE WHEN id % 50 = 0 THEN 'often' WHEN id % 3 > 0 THEN CAST(id AS STRING) END AS v")
     found = frequent_values(rows.repartition(7), "v", 0.01)
