@@ -38,7 +38,7 @@ def test_newest_row_is_aggregated_map_side(spark, mart):
 def test_a_loan_feed_is_shuffled_by_loan_only_once(spark, mart):
     plan = plan_of(mart.loan_versions())
     assert "hashpartitioning(source_system" not in plan
-    plan = plan_of(mart._versions_of("sys_a_loan_trans").where("next_delivery IS NULL"))
+    plan = plan_of(mart.versions_of("sys_a_loan_trans").where("next_delivery IS NULL"))
     assert plan.count("hashpartitioning(loan_id#") == 2  # one for the loans that are reduced before
 
 

@@ -54,3 +54,10 @@ def test_missing_column_stops_the_load(spark, tmp_path):
     write_csv(tmp_path, "customers.csv", "cust_code,sector,nation,st\nCUST-000000000001,Utilities,NR,AA\n")
     with pytest.raises(Exception, match="customers.csv has no column company_name"):
         read_delivered_csv(spark, str(tmp_path), "customer_feed").collect()
+
+
+def test_headers_are_searched_once_per_file(spark, tmp_path):
+    (tmp_path / "customers.csv").write_text("cust_code,company_name,sector,nation,st\nC1,Made-up Ltd,Retail,NR,AA\n")
+    feed = read_delivered_csv(spark, str(tmp_path), "customer_feed")
+    assert "array_contains" not in feed._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.company_name for r in feed.collect()] == ["Made-up Ltd"]
