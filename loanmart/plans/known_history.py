@@ -20,6 +20,10 @@ from loanmart.plans import curated
 from loanmart.plans.history import LOAN_TRACKED
 
 LOAN = ["source_system", "loan_id"]
+#: Loans sort by a hash first: ids begin alike, and comparing long common beginnings is slow.
+PLACED = ["place", *LOAN]
+#: Landed rows that one task works on, so that its memory doesn't grow with the feeds.
+ROWS_PER_TASK = 250_000
 
 
 def landed_rows(rows: DataFrame, source_system: str) -> DataFrame:
@@ -29,26 +33,35 @@ def landed_rows(rows: DataFrame, source_system: str) -> DataFrame:
                           [*LOAN, "delivery_date", "landed_on"], ["landed_at", "source_file", "line_no"], LOAN_TRACKED)
 
 
-def _stretches(landed: DataFrame) -> DataFrame:
-    """Per loan, the spans of landing days in which each landing only adds newer delivery dates."""
-    by_day = Window.partitionBy(*LOAN).orderBy("landed_on")
-    days = landed.groupBy(*LOAN, "landed_on").agg(F.min("delivery_date").alias("first"), F.max("delivery_date").alias("last"))
-    newest_before = F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    late = days.withColumn("newest_before", newest_before).where(
-        F.col("newest_before").isNull() | (F.col("first") <= F.col("newest_before")))
-    return late.select(*LOAN, F.col("landed_on").alias("begins"), F.lead("landed_on").over(by_day).alias("ends"))
+def _in_stretches(landed: DataFrame) -> DataFrame:
+    """Landed rows once per stretch that they are known in, with the days ``[begins, ends)`` of the stretch.
+
+    A stretch is a span of landing days in which each landing only adds newer delivery dates to the loan.
+    """
+    by_day = Window.partitionBy(*PLACED).orderBy(F.unix_date("landed_on"))
+    newest_before = F.max("delivery_date").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    first = F.min("delivery_date").over(by_day.rangeBetween(Window.currentRow, Window.currentRow))
+    late = landed.withColumns({"newest_before": newest_before, "first": first}).withColumn(
+        "late", F.when(F.col("newest_before").isNull() | (F.col("first") <= F.col("newest_before")), F.struct("landed_on")))
+    days = late.withColumn("days", F.sort_array(F.collect_set("late").over(Window.partitionBy(*PLACED))))
+    span = lambda day, i: F.struct(day["landed_on"].alias("begins"), F.get("days", i + 1)["landed_on"].alias("ends"))
+    return days.select(*PLACED, "delivery_date", "landed_on", *LOAN_TRACKED, F.inline(F.transform("days", span))).where(
+        F.col("ends").isNull() | (F.col("landed_on") < F.col("ends")))
 
 
 def loan_history_as_known(landed: DataFrame) -> DataFrame:
     """Every row of every day's known loan history, with the days ``[known_from, known_to)`` it was in it.
 
-    ``landed`` are the :func:`landed_rows` of both feeds. Rows with a null
-    ``known_to`` are the history known today. A row that a late file takes out of
-    the history and a later one brings back gives two rows.
+    ``landed`` are the :func:`landed_rows` of both feeds, stored, as they are counted
+    first. Rows with a null ``known_to`` are the history known today. A row that a late
+    file takes out of the history and a later one brings back gives two rows.
     """
-    stretch = [*LOAN, "begins", "ends"]
-    in_stretch = landed.join(_stretches(landed), LOAN).where(F.col("ends").isNull() | (F.col("landed_on") < F.col("ends")))
-    rows = latest_per_key(in_stretch, [*stretch, "delivery_date"], ["landed_on"], ["landed_on", *LOAN_TRACKED]) \
+    tasks = max(landed.sparkSession.sparkContext.defaultParallelism, 1 + landed.count() // ROWS_PER_TASK)
+    dealt = landed.repartition(tasks, *LOAN).withColumn("place", F.xxhash64(*LOAN))
+    stretch = [*PLACED, "begins", "ends"]
+    landings = Window.partitionBy(*stretch).orderBy("delivery_date", "landed_on")
+    rows = _in_stretches(dealt).withColumn("following", F.lead(F.struct("delivery_date")).over(landings)).where(
+        F.col("following").isNull() | ~F.col("following.delivery_date").eqNullSafe(F.col("delivery_date"))) \
         .withColumn("known", F.greatest("landed_on", "begins"))
     by_date = Window.partitionBy(*stretch).orderBy("delivery_date")
     values = F.struct(*LOAN_TRACKED)
@@ -58,8 +71,8 @@ def loan_history_as_known(landed: DataFrame) -> DataFrame:
     span = lambda valid_to, since, until: F.struct(valid_to.alias("valid_to"), since.alias("known_from"), until.alias("known_to"))
     spans = F.array(span(F.lit(None).cast("date"), F.col("known"), F.coalesce("end_known", "ends")),
                     span(F.col("next_start"), F.col("end_known"), F.col("ends")))
-    pieces = ended.select(*LOAN, *LOAN_TRACKED, F.col("delivery_date").alias("valid_from"), F.explode(spans).alias("span")) \
-        .select(*LOAN, *LOAN_TRACKED, "valid_from", "span.*") \
+    pieces = ended.select(*PLACED, *LOAN_TRACKED, F.col("delivery_date").alias("valid_from"), F.explode(spans).alias("span")) \
+        .select(*PLACED, *LOAN_TRACKED, "valid_from", "span.*") \
         .where(F.col("known_from").isNotNull() & (F.col("known_to").isNull() | (F.col("known_from") < F.col("known_to"))))
     return _joined_up(pieces)
 
@@ -70,12 +83,15 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
     A day's history has at most one row per loan and ``valid_from``, so the row to
     continue is the one before.
     """
-    by_day = Window.partitionBy(*LOAN, "valid_from").orderBy("known_from")
+    by_day = Window.partitionBy(*PLACED, "valid_from").orderBy("known_from")
     row = F.struct(*LOAN_TRACKED, "valid_to")
-    goes_on = F.lag(row).over(by_day).eqNullSafe(row) & F.lag("known_to").over(by_day).eqNullSafe(F.col("known_from"))
-    series = pieces.withColumn("goes_on", goes_on).withColumn("series", F.sum((~F.col("goes_on")).cast("int")).over(by_day))
-    return series.groupBy(*LOAN, *LOAN_TRACKED, "valid_from", "valid_to", "series").agg(
-        F.min("known_from").alias("known_from"), F.max_by("known_to", "known_from").alias("known_to")).drop("series")
+    marked = pieces.withColumns({
+        "goes_on": F.lag(row).over(by_day).eqNullSafe(row) & F.lag("known_to").over(by_day).eqNullSafe(F.col("known_from")),
+        "before": F.lag("known_to").over(by_day),
+        "last": F.last("known_to").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
+    series = marked.where(~F.col("goes_on")).withColumn("next", F.lead(F.struct("before")).over(by_day))
+    return series.select(*LOAN, *LOAN_TRACKED, "valid_from", "valid_to", "known_from",
+                         F.when(F.col("next").isNull(), F.col("last")).otherwise(F.col("next.before")).alias("known_to"))
 
 
 def known_on(history: DataFrame, day) -> DataFrame:

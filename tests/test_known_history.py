@@ -13,6 +13,7 @@ from loanmart.plans import borrowers, curated, history, known_history, structure
 from compare import data_dir, normalized
 from rows import facility_feed, facility_row, term_feed, term_row
 from test_incremental import FAST, build, ordered, record
+from test_plans import plan_of
 
 
 def landed_by(rows, day):
@@ -39,6 +40,19 @@ def test_each_day_knew_what_had_landed(spark, draws):
         kept[row] = r.known_to or dt.date.max
 
 
+def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(known_history, "ROWS_PER_TASK", 2)
+    term = structured.conform_term_loans(term_feed(spark, [term_row(f"L{i}", "A1", "C1", 1, line=i) for i in range(40)]))
+    landed = spark.createDataFrame(known_history.landed_rows(term, "loan_sys_a").collect(), "source_system string, loan_id string, "
+                                   "delivery_date date, landed_on date, account_id string, customer_id string, origination_date date, "
+                                   "loan_product string, loan_amount decimal(15,2), utilized_amount decimal(15,2), "
+                                   "interest_rate decimal(5,4), term_months int")
+    found = known_history.loan_history_as_known(landed)
+    plan = plan_of(found)
+    assert plan.count("hashpartitioning(") == 1 and ", 21), REPARTITION_BY_NUM" in plan
+    assert found.count() == 40
+
+
 def test_lines_add_up_to_the_report(spark):
     folder = data_dir("sf0.001")
     lines = jobs.report_drill_through(spark, folder)
