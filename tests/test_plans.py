@@ -42,6 +42,11 @@ def test_a_loan_feed_is_shuffled_by_loan_only_once(spark, mart):
     assert plan.count("hashpartitioning(loan_id#") == 2  # one for the loans that are reduced before
 
 
+def test_records_are_sorted_by_a_hash_before_their_ids(spark, mart):
+    plan = plan_of(curated.feed_versions(mart.term_rows(), "loan_sys_a"))
+    assert "[place#" in plan and "hashpartitioning(place#" not in plan
+
+
 @pytest.mark.parametrize("build", ["report", "accounts", "owner_history", "late_files", "checks"])
 def test_no_python_and_no_pairs(spark, mart, build):
     df = {
