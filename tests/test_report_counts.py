@@ -1,4 +1,4 @@
-"""The report on loans that reach several borrowers (all rows are made up)."""
+"""The report and the exposure per borrower on loans that reach several borrowers (all rows are made up)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from loanmart.plans import report
+from loanmart.plans.mart import LoanMart
 
+from compare import data_dir
 from test_plans import plan_of
 
 DAY = dt.date(2025, 1, 5)
@@ -30,3 +32,15 @@ def test_distinct_counts_copy_no_rows(spark):
     assert {(r.us_region, r.loan_count, r.total_exposure, r.avg_exposure, r.unique_customers) for r in found.collect()} == {
         ("S", 1, Decimal(60), 15.0, 2), (None, 1, Decimal(5), 5.0, 0)}
     assert dict(found.dtypes)["total_exposure"] == "decimal(25,2)"
+
+
+def test_exposure_per_borrower(spark):
+    found = report.exposure_per_customer(*layers(spark))
+    assert {tuple(r) for r in found.collect()} == {
+        ("C1", 1, 1, Decimal(30)), ("C2", 1, 1, Decimal(30)), (None, 1, 0, Decimal(5))}
+
+
+def test_portfolio_shares_do_not_join_the_loans_again(spark):
+    shares = report.customer_exposure_rollup(LoanMart(spark, data_dir("sf0.001")).customer_exposure())
+    assert "Join" not in plan_of(shares)
+    assert abs(sum(r.portfolio_share or 0 for r in shares.collect()) - 1) < 1e-9
