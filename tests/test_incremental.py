@@ -165,6 +165,10 @@ def test_frequent_values_miss_none(spark):
     assert "often" in found and len(found) <= 100 and None not in found
 
 
+def test_values_that_are_all_rare_are_not_frequent(spark):
+    assert frequent_values(spark.range(20000).selectExpr("CAST(id AS STRING) AS v"), "v", 0.01) == []
+
+
 @settings(max_examples=6, **FAST)
 @given(st.lists(record, min_size=1, max_size=25))
 def test_daily_batches_equal_one_load_and_replay_is_a_no_op(spark, draws):
