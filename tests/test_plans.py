@@ -47,6 +47,18 @@ def test_records_are_sorted_by_a_hash_before_their_ids(spark, mart):
     assert "[place#" in plan and "hashpartitioning(place#" not in plan
 
 
+def test_report_joins_sort_loans_by_the_ends_of_their_ids(spark, mart):
+    assert "reverse(loan_id#" in plan_of(report.monthly_loan_sales(*mart.report_inputs(), mart.params.report_ts))
+
+
+def test_loan_versions_leave_memory_once_the_report_tables_are_stored(spark):
+    own = LoanMart(spark, data_dir("sf0.001"))
+    versions = own.versions_of("sys_a_loan_trans")
+    assert "InMemoryTableScan" in plan_of(versions.select("loan_id"))
+    own.report_inputs()
+    assert "InMemoryTableScan" not in plan_of(versions.select("loan_id"))
+
+
 @pytest.mark.parametrize("build", ["report", "accounts", "owner_history", "late_files", "checks"])
 def test_no_python_and_no_pairs(spark, mart, build):
     df = {
